@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percurso.config import scratch_root
-from percurso.plans import analytics, gold, silver
+from percurso.plans import analytics, gold, layers, quality, silver
 from percurso.schemas import GOLD_TABLES
 from percurso.sources.raw import read_table
 from percurso.sources.store import TableStore
@@ -170,6 +170,71 @@ def raw_load_audit(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "analytics", "gold", "silver", "GOLD_TABLES", "read_table",
-    "TableStore", "scratch_root", "annotations")]
+
+
+# -- quality -----------------------------------------------------------------------------
+RAW_NAMES = ("raw_viagem", "raw_trecho", "raw_pagamento", "raw_passagem")
+
+
+def _raws(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: _raw(spark, root, t) for t in RAW_NAMES}
+
+
+def check_trip_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_trip_primary_key(_raw(spark, root, "raw_viagem"))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_raws(spark, root))
+
+
+def check_nonnegative(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_nonnegative(_raws(spark, root))
+
+
+def check_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_orphans(_raws(spark, root))
+
+
+def check_leg_sequence_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_leg_sequence_unique(_raw(spark, root, "raw_trecho"))
+
+
+def check_declared_types(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_declared_types(_raws(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(_raws(spark, root))
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Tag each breaking raw row; write quarantined and clean rows to their own tables."""
+    raws = _raws(spark, root)
+    store = output_store(spark, out, "quarantine")
+    tags = quality.quarantine_tags(quality.rule_violations(raws))
+    tags_table = "quarantine_tags"
+    store.replace(tags_table, tags)
+    stored = store.read(tags_table)
+    for t, raw in raws.items():
+        clean, quarantined = quality.split_clean_quarantined(raw, t, stored)
+        store.replace(f"quarentena_{t}", quarantined)
+        store.replace(f"limpo_{t}", clean)
+    return stored
+
+
+def declared_write_gate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    report = layers.build_declared(_raws(spark, root), output_store(spark, out, "declared"))
+    return report.select("tabela", "violacoes", "gravada")
+
+
+def silver_declared_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return layers.build_declared(_raws(spark, root), output_store(spark, out, "declared"))
+
+
+def create_layer_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return layers.create_layer_tables(spark, output_store(spark, out, "layers"))
+
+
+def surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.surrogate_ids(_raws(spark, root))

@@ -21,7 +21,8 @@ def _bucket_bounds(df: DataFrame, key: str, buckets: int) -> list[float]:
 
 
 def exact_rank(df: DataFrame, order: Sequence[str], *, descending: bool = True,
-               out: str = "posicao", materialize: bool = True, buckets: int | None = None) -> DataFrame:
+               out: str = "posicao", out_type: str = "int", materialize: bool = True,
+               buckets: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + number of rows that sort strictly before the row.
 
     Rows are ordered by the numeric column ``order[0]`` (descending by default), then by
@@ -58,7 +59,7 @@ def exact_rank(df: DataFrame, order: Sequence[str], *, descending: bool = True,
 
     ranked = bucketed.withColumn("_rank_local", local)
     ranked = ranked.join(F.broadcast(offsets), "_rank_bucket")
-    return (ranked.withColumn(out, (F.col("_rank_offset") + F.col("_rank_local")).cast("int"))
+    return (ranked.withColumn(out, (F.col("_rank_offset") + F.col("_rank_local")).cast(out_type))
             .drop("_rank_key", "_rank_bucket", "_rank_local", "_rank_offset"))
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from percurso import jobs
-from percurso.plans import analytics_sql, gold_sql, silver_sql
+from percurso.plans import analytics_sql, gold_sql, quality_sql, silver_sql
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -49,3 +49,24 @@ def test_job_matches_reference_sql(spark, name, sf):
         measure = df.columns[1]
         df = df.orderBy(df[measure].desc(), df[df.columns[0]].asc_nulls_last())
     assert_same_rows(df, duck(root), CASES[name], ordered=name in ORDERED)
+
+
+QUALITY_CASES = {
+    "check_trip_primary_key": quality_sql.CHECK_TRIP_PRIMARY_KEY_SQL,
+    "check_not_null": quality_sql.CHECK_NOT_NULL_SQL,
+    "check_nonnegative": quality_sql.CHECK_NONNEGATIVE_SQL,
+    "check_orphans": quality_sql.CHECK_ORPHANS_SQL,
+    "check_leg_sequence_unique": quality_sql.CHECK_LEG_SEQUENCE_UNIQUE_SQL,
+    "quality_report": quality_sql.QUALITY_REPORT_SQL,
+    "quarantine_bad_rows": quality_sql.QUARANTINE_BAD_ROWS_SQL,
+    "declared_write_gate": quality_sql.DECLARED_WRITE_GATE_SQL,
+    "surrogate_ids": quality_sql.SURROGATE_IDS_SQL,
+}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUALITY_CASES))
+def test_quality_job_matches_reference_sql(spark, name, sf):
+    root = data_dir(sf)
+    df = getattr(jobs, name)(spark, root)
+    assert_same_rows(df, duck(root), QUALITY_CASES[name])
