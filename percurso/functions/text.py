@@ -56,6 +56,17 @@ def fold_name_text(name: str) -> str:
     return re.sub("[^a-z0-9]+", "_", plain.lower()).strip("_")
 
 
-def resolve_null_tokens(c: Column) -> Column:
-    """Null for any of the missing-value tokens, the text itself otherwise."""
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def resolve_null_tokens(c: Column | str) -> Column:
+    """Null for any of the missing-value tokens, the text itself otherwise.
+
+    Given a column name, the test is planned from one SQL expression (one hash-set
+    lookup per value); given a Column, from Column operations.
+    """
+    if isinstance(c, str):
+        tokens = ", ".join(_sql_text(t) for t in NULL_TOKENS)
+        return F.expr(f"CASE WHEN `{c}` IN ({tokens}) THEN NULL ELSE `{c}` END")
     return F.when(~c.isin(*NULL_TOKENS), c)

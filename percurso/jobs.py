@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percurso.config import scratch_root
-from percurso.plans import analytics, gold, layers, quality, silver
+from percurso.plans import analytics, gold, ingest, layers, quality, silver
 from percurso.schemas import GOLD_TABLES
+from percurso.sources import delivery
 from percurso.sources.raw import read_table
 from percurso.sources.store import TableStore
 
@@ -238,3 +239,55 @@ def create_layer_tables(spark: SparkSession, root: str, out: str | None = None)
 
 def surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
     return quality.surrogate_ids(_raws(spark, root))
+
+
+# -- delivery and ingest -----------------------------------------------------------------
+def layer_store(spark: SparkSession, root: str, out: str | None = None, label: str = "layers") -> TableStore:
+    """A table store whose raw tables start as the Parquet tables under ``root``.
+
+    The inputs are adopted, not copied: later appends and replacements go to the store
+    folder and the input files are never written.
+    """
+    store = output_store(spark, out, label)
+    for t in RAW_NAMES:
+        if not store.exists(t):
+            store.adopt(t, f"{root.rstrip('/')}/{t}.parquet")
+    return store
+
+
+def _delivery(spark: SparkSession, root: str) -> DataFrame:
+    return _raw(spark, root, "csv_entrega")
+
+
+def clean_delivery_headers(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.header_names(_delivery(spark, root)).select("arquivo", "posicao", "bruto", "cabecalho")
+
+
+def _parse(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return delivery.parse_records(_delivery(spark, root), table).drop("tabela", "_seq")
+
+
+def parse_delivery_trips(spark: SparkSession, root: str) -> DataFrame:
+    return _parse(spark, root, "raw_viagem")
+
+
+def parse_delivery_legs(spark: SparkSession, root: str) -> DataFrame:
+    return _parse(spark, root, "raw_trecho")
+
+
+def parse_delivery_payments(spark: SparkSession, root: str) -> DataFrame:
+    return _parse(spark, root, "raw_pagamento")
+
+
+def parse_delivery_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return _parse(spark, root, "raw_passagem")
+
+
+def ingest_delivery(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = layer_store(spark, root, out, "ingest")
+    return ingest.ingest_delivery(store, _delivery(spark, root))
+
+
+def ingest_delivery_overwrite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = layer_store(spark, root, out, "ingest")
+    return ingest.ingest_delivery_overwrite(store, _delivery(spark, root))

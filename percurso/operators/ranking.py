@@ -12,41 +12,56 @@ from pyspark.sql import functions as F
 from percurso.config import checkpoint_dir, shuffle_partitions
 
 
-def _bucket_bounds(df: DataFrame, key: str, buckets: int) -> list[float]:
-    if buckets <= 1:
+# A range smaller than this is ranked in a single task; larger inputs get more ranges.
+MIN_ROWS_PER_RANGE = 200_000
+
+
+def _range_bounds(df: DataFrame, key: str, ranges: int) -> list[float]:
+    """Bounds that cut ``key`` into about equal-sized ranges, from one aggregate pass."""
+    probs = [i / ranges for i in range(1, ranges)] or [0.5]
+    stats = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(key, probs, 10 * ranges).alias("q")).first()
+    wanted = min(ranges, max(1, math.ceil((stats["n"] or 0) / MIN_ROWS_PER_RANGE)))
+    if wanted <= 1 or not stats["q"]:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    found = df.approxQuantile(key, probs, 1.0 / (4 * buckets))
-    return sorted({b for b in found if b is not None and not math.isnan(b) and not math.isinf(b)})
+    q = stats["q"]
+    picked = [q[min(len(q) - 1, round(j * ranges / wanted) - 1)] for j in range(1, wanted)]
+    return sorted({b for b in picked if b is not None and not math.isnan(b) and not math.isinf(b)})
 
 
 def exact_rank(df: DataFrame, order: Sequence[str], *, descending: bool = True,
                out: str = "posicao", out_type: str = "int", materialize: bool = True,
-               buckets: int | None = None) -> DataFrame:
+               buckets: int | None = None, bounds: list[float] | None = None) -> DataFrame:
     """Add ``out`` = 1 + number of rows that sort strictly before the row.
 
     Rows are ordered by the numeric column ``order[0]`` (descending by default), then by
     the remaining ``order`` columns. Ties on all order columns share a rank; with a unique
     order it is a gapless row number.
 
-    The order is cut into value ranges (``approxQuantile`` bounds, applied with a
+    The order is cut into value ranges (``percentile_approx`` bounds, applied with a
     ``Bucketizer``), each range is ranked in its own window partition, and each row adds
     the row count of all earlier ranges, a table of one row per range. So the work spreads
-    over as many tasks as there are ranges, and equal values always share a range.
+    over up to one task per shuffle partition, and equal values always share a range.
+    Inputs under ``MIN_ROWS_PER_RANGE`` rows use a single range. A caller that already
+    knows how the order key is spread can pass ``bounds`` and skip that pass.
     """
     spark = df.sparkSession
-    if materialize:
+    if materialize and bounds is None:
         checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
     n = buckets or shuffle_partitions(spark)
     measure = F.col(order[0]).cast("double")
     sort_key = -measure if descending else measure
     keyed = df.withColumn("_rank_key", sort_key)
-    bounds = _bucket_bounds(keyed, "_rank_key", n)
-    splits = [-math.inf, *bounds, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_rank_key", outputCol="_rank_bucket",
-                          handleInvalid="keep").transform(keyed)
-    bucketed = bucketed.withColumn("_rank_bucket", F.col("_rank_bucket").cast("int"))
+    if bounds is None:
+        bounds = _range_bounds(keyed, "_rank_key", n)
+    if bounds:
+        splits = [-math.inf, *bounds, math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="_rank_key", outputCol="_rank_bucket",
+                              handleInvalid="keep").transform(keyed)
+        bucketed = bucketed.withColumn("_rank_bucket", F.col("_rank_bucket").cast("int"))
+    else:
+        bucketed = keyed.withColumn("_rank_bucket", F.lit(0))
 
     first = F.col(order[0]).desc_nulls_last() if descending else F.col(order[0]).asc_nulls_last()
     rest = [F.col(c).asc_nulls_last() for c in order[1:]]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from percurso.frames import literal_frame
 from percurso.functions.dates import parse_date
 from percurso.functions.keys import coerce_key
 from percurso.functions.money import parse_amount
@@ -66,7 +67,7 @@ def create_layer_tables(spark: SparkSession, store: TableStore) -> DataFrame:
     for table in RAW_COLUMNS:
         schema = raw_schema(table)
         if not store.exists(table):
-            store.replace(table, spark.createDataFrame([], schema))
+            store.replace(table, literal_frame(spark, [], schema))
         rows.append((table, "raw", len(schema.fields), []))
     for table in DECLARED_SILVER:
         schema = declared_schema(table)
@@ -74,7 +75,7 @@ def create_layer_tables(spark: SparkSession, store: TableStore) -> DataFrame:
             store.commit_paths(table, [], mode="replace", schema=schema, rows=0,
                                constraints=list(DECLARED_CONSTRAINTS[table]))
         rows.append((table, "silver", len(schema.fields), list(DECLARED_CONSTRAINTS[table])))
-    return spark.createDataFrame(rows, "tabela string, camada string, colunas int, restricoes array<string>")
+    return literal_frame(spark, rows, "tabela string, camada string, colunas int, restricoes array<string>")
 
 
 def _with_ids(df: DataFrame, name: str) -> DataFrame:
@@ -132,5 +133,5 @@ def build_declared(raws: dict[str, DataFrame], store: TableStore,
         if r["gravada"]:
             written = store.replace(declared, tables[declared])
         rows.append((r["tabela"], int(r["violacoes"]), bool(r["gravada"]), written))
-    return spark.createDataFrame(rows, "tabela string, violacoes bigint, gravada boolean, linhas bigint")
+    return literal_frame(spark, rows, "tabela string, violacoes bigint, gravada boolean, linhas bigint")
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from percurso.frames import literal_frame
 from percurso.functions.dates import parse_date
 from percurso.functions.keys import coerce_key
 from percurso.functions.money import parse_amount
@@ -190,7 +191,7 @@ def quality_report(raws: dict[str, DataFrame], violations: DataFrame | None = No
     spark = next(iter(raws.values())).sparkSession
     violations = violations if violations is not None else rule_violations(raws)
     counts = violations.groupBy("tabela", "regra").agg(F.countDistinct("ordem_carga").alias("violacoes"))
-    pairs = spark.createDataFrame([(t, r) for t, rules in TABLE_RULES.items() if t in raws for r in rules],
+    pairs = literal_frame(spark, [(t, r) for t, rules in TABLE_RULES.items() if t in raws for r in rules],
                                   "tabela string, regra string")
     sizes = _union([raws[t].select(F.lit(t).alias("tabela")).groupBy("tabela").agg(
         F.count(F.lit(1)).alias("linhas")) for t in TABLE_RULES if t in raws])
@@ -216,7 +217,7 @@ def write_gate_report(raws: dict[str, DataFrame], violations: DataFrame) -> Data
     """Per raw table: distinct violating rows and whether the declared table may be written."""
     spark = next(iter(raws.values())).sparkSession
     counts = violations.groupBy("tabela").agg(F.countDistinct("ordem_carga").alias("violacoes"))
-    tables = spark.createDataFrame([(t,) for t in TABLE_RULES if t in raws], "tabela string")
+    tables = literal_frame(spark, [(t,) for t in TABLE_RULES if t in raws], "tabela string")
     return (F.broadcast(tables).join(counts, "tabela", "left")
             .select("tabela", F.coalesce(F.col("violacoes"), F.lit(0)).alias("violacoes"))
             .withColumn("gravada", F.col("violacoes") == 0))
