@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percurso.config import scratch_root
-from percurso.plans import analytics, gold, ingest, layers, quality, silver
+from percurso.operators import graph
+from percurso.plans import analytics, approx, gold, ingest, layers, quality, refresh, silver
 from percurso.schemas import GOLD_TABLES
 from percurso.sources import delivery
 from percurso.sources.raw import read_table
@@ -291,3 +292,43 @@ def ingest_delivery(spark: SparkSession, root: str, out: str | None = None) -> D
 def ingest_delivery_overwrite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     store = layer_store(spark, root, out, "ingest")
     return ingest.ingest_delivery_overwrite(store, _delivery(spark, root))
+
+
+# -- refreshes ---------------------------------------------------------------------------
+def silver_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return refresh.silver_refresh(layer_store(spark, root, out, "silver"))
+
+
+def gold_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = layer_store(spark, root, out, "gold")
+    refresh.silver_refresh(store)
+    return refresh.gold_refresh(store)
+
+
+def raw_to_gold_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return refresh.raw_to_gold(layer_store(spark, root, out, "run"), _delivery(spark, root))
+
+
+def trips_by_start_year(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return refresh.trips_by_start_year(output_store(spark, out, "by-year"), _trips(spark, root))
+
+
+def silver_trips_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return refresh.merge_trip_loads(output_store(spark, out, "merge"), _raw(spark, root, "raw_viagem"))
+
+
+# -- approximations and graphs -----------------------------------------------------------
+def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.distinct_travellers(_trips(spark, root))
+
+
+def approx_trip_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.trip_cost_quantiles(_trips(spark, root))
+
+
+def approx_top_destinations(spark: SparkSession, root: str) -> DataFrame:
+    return approx.top_destinations(_legs(spark, root))
+
+
+def city_route_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.city_components(_legs(spark, root))
