@@ -109,6 +109,20 @@ class TableStore:
         return {s for e in self.live_commits(table) for s in e.get("sources", [])}
 
     # -- reading -------------------------------------------------------------------------
+    def read_sources(self, table: str, sources: Sequence[str]) -> DataFrame:
+        """The rows that the live commits labelled with ``sources`` added to ``table``."""
+        wanted = set(sources)
+        live = self.live_commits(table)
+        paths = [p for e in live if wanted & set(e.get("sources", [])) for p in e["paths"]]
+        schema = StructType.fromJson(json.loads(live[-1]["schema"]))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def last_commit(self, table: str) -> dict | None:
+        entries = self.commits(table)
+        return entries[-1] if entries else None
+
     def read(self, table: str) -> DataFrame:
         live = self.live_commits(table)
         if not live:
@@ -134,12 +148,12 @@ class TableStore:
         return folder, int(obs.get["rows"])
 
     def replace(self, table: str, df: DataFrame, *, partition_by: Sequence[str] = (),
-                sources: Sequence[str] = ()) -> int:
+                sources: Sequence[str] = (), **extra) -> int:
         """Replace all rows of ``table`` with ``df``; returns the rows written."""
         folder, rows = self.write_parts(df, table, partition_by)
         self._commit(table, {"mode": "replace", "paths": [folder], "rows": rows,
                              "schema": df.schema.json(), "sources": list(sources),
-                             "partition_by": list(partition_by)})
+                             "partition_by": list(partition_by), **extra})
         return rows
 
     def append(self, table: str, df: DataFrame, *, sources: Sequence[str] = ()) -> int:
