@@ -58,3 +58,6 @@ RAW_LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS tabela, arquivo, count(*) AS linhas, min(carga_ts) AS carga_ts,
        min(ordem_carga) AS primeira_ordem, max(ordem_carga) AS ultima_ordem FROM {t} GROUP BY arquivo"""
     for t in ("raw_viagem", "raw_trecho", "raw_pagamento", "raw_passagem"))
+
+TRIPS_BY_START_YEAR_SQL = f"""WITH {SILVER_TRIPS_CTE}
+SELECT CAST(year(data_inicio) AS INTEGER) AS ano, count(*) AS linhas FROM silver_trips GROUP BY 1"""
