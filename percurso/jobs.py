@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from percurso.config import scratch_root
 from percurso.operators import graph
-from percurso.plans import analytics, approx, gold, ingest, layers, quality, refresh, silver
+from percurso.plans import (analytics, approx, gold, ingest, layers, matching, outliers, quality, refresh, silver,
+                            statements)
 from percurso.schemas import GOLD_TABLES
-from percurso.sources import delivery
+from percurso.sources import delivery, jdbc
 from percurso.sources.raw import read_table
 from percurso.sources.store import TableStore
 
@@ -332,3 +333,36 @@ def approx_top_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 def city_route_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.city_components(_legs(spark, root))
+
+
+# -- export, statements and exploratory analytics ----------------------------------------
+def silver_jdbc_export(spark: SparkSession, root: str, url: str | None = None,
+                       properties: dict | None = None) -> DataFrame:
+    """Export the four silver tables over JDBC in batches and read them back in parallel.
+
+    Without a ``url`` the target is an in-memory database inside this JVM.
+    """
+    import uuid
+    if url is None:
+        url, properties = jdbc.embedded_url(f"percurso_{uuid.uuid4().hex[:8]}")
+    tables = {"silver_viagem": _trips(spark, root), "silver_pagamento": _payments(spark, root),
+              "silver_trecho": _legs(spark, root), "silver_passagem": _tickets(spark, root)}
+    return jdbc.round_trip(tables, url, properties or {})
+
+
+def silver_insert_select(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Example statement: insert the 2025 trips of the silver layer into their own table."""
+    store = layer_store(spark, root, out, "statement")
+    refresh.silver_refresh(store)
+    statements.insert_select(store, "silver_viagem_2025",
+                             "SELECT * FROM silver_viagem WHERE year(data_inicio) = 2025")
+    return store.read("silver_viagem_2025")
+
+
+def trip_cost_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.trip_cost_outliers(_trips(spark, root), _legs(spark, root))
+
+
+def agency_name_matching(spark: SparkSession, root: str) -> DataFrame:
+    return matching.name_matches(_raw(spark, root, "raw_viagem"), _raw(spark, root, "raw_trecho"),
+                                 _raw(spark, root, "raw_pagamento"))
