@@ -20,16 +20,17 @@ def hot_keys(df: DataFrame, keys: str | Sequence[str], *, share_per_task: float
     The threshold is ``total / (4 * shuffle partitions)`` rows unless ``share_per_task``
     gives the fraction directly, so the table has at most ``1 / share`` rows whatever the
     data size: it is safe to broadcast. Counting uses a partial aggregate, so a hot key
-    is summed within each split before anything moves.
+    is summed within each split before anything moves; the total is a scalar subquery of
+    the same plan, not a separate action.
     """
     keys = _as_list(keys)
     spark = df.sparkSession
     share = share_per_task or 1.0 / (4 * shuffle_partitions(spark))
-    total = df.count()
-    threshold = max(1, int(total * share))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(1), F.floor(total * F.lit(share)))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.filter(F.col("_rows") > threshold)
-            .select(*keys, F.ceil(F.col("_rows") / F.lit(threshold)).cast("int").alias("_splits")))
+            .select(*keys, F.ceil(F.col("_rows") / threshold).cast("int").alias("_splits")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: str | Sequence[str], *, how: str = "inner",

@@ -40,11 +40,10 @@ def trip_leg_join(trips: DataFrame, legs: DataFrame, *, share_per_task: float |
 
 def leg_key_skew_profile(legs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` trip keys with the most legs and their share of all legs."""
-    total = legs.count()
+    total = legs.agg(F.count(F.lit(1))).scalar()
     counts = legs.groupBy("id_viagem").agg(F.count(F.lit(1)).alias("quantidade"))
     top = top_k(counts, "quantidade", "id_viagem", k)
-    return top.select("id_viagem", "quantidade",
-                      (F.col("quantidade") / F.lit(max(total, 1))).cast("double").alias("fracao"))
+    return top.select("id_viagem", "quantidade", (F.col("quantidade") / total).cast("double").alias("fracao"))
 
 
 def trip_key_collisions(trips: DataFrame) -> DataFrame:

@@ -33,10 +33,10 @@ def top_destinations(legs: DataFrame, share: float = 0.01) -> DataFrame:
     """Destination cities receiving at least ``share`` of all legs, with their leg counts.
 
     Counting per city is a partial aggregate whose output is one row per city, so the
-    count is exact and as cheap as a sketch; the total comes from the same pass.
+    count is exact and as cheap as a sketch; the total is a scalar subquery of the plan.
     """
     counts = legs.filter(F.col("destino").isNotNull()).groupBy("destino").agg(
         F.count(F.lit(1)).alias("quantidade"))
-    total = legs.count()
-    return (counts.filter(F.col("quantidade") >= F.lit(share * total))
+    total = legs.agg(F.count(F.lit(1))).scalar()
+    return (counts.filter(F.col("quantidade") >= total * F.lit(share))
             .select("destino", F.col("quantidade").cast("double").alias("quantidade")))
