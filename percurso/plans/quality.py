@@ -73,11 +73,23 @@ def check_trip_primary_key(raw: DataFrame, *, share_per_task: float | None = Non
     return nulls.unionByName(repeated)
 
 
+def failing_cells(df: DataFrame, tests: list[tuple[str, F.Column, F.Column]]) -> DataFrame:
+    """(ordem_carga, coluna, valor) for every (row, test) that fails, from one pass over ``df``.
+
+    Each test is (column name, failure condition, reported value). All tests of a table
+    are evaluated on the same scan; failing ones are exploded into rows.
+    """
+    cells = F.array(*[F.when(bad, F.struct(F.lit(name).alias("coluna"), value.cast("string").alias("valor")))
+                      for name, bad, value in tests])
+    return (df.select("ordem_carga", F.explode(F.array_compact(cells)).alias("_cell"))
+            .select("ordem_carga", "_cell.coluna", "_cell.valor"))
+
+
 def check_not_null(raws: dict[str, DataFrame]) -> DataFrame:
     """One row per (row, required column) whose value is null; blank text passes."""
-    parts = [raws[t].filter(F.col(c).isNull()).select(
-                F.lit(t).alias("tabela"), "ordem_carga", F.lit(c).alias("coluna"))
-             for t, cols in NOT_NULL_COLUMNS.items() if t in raws for c in cols]
+    parts = [failing_cells(raws[t], [(c, F.col(c).isNull(), F.lit(None)) for c in cols])
+             .select(F.lit(t).alias("tabela"), "ordem_carga", "coluna")
+             for t, cols in NOT_NULL_COLUMNS.items() if t in raws]
     return _union(parts)
 
 
@@ -85,12 +97,10 @@ def check_nonnegative(raws: dict[str, DataFrame]) -> DataFrame:
     """One row per (row, amount column) whose parsed amount is below zero."""
     parts = []
     for t, cols in NON_NEGATIVE_COLUMNS.items():
-        if t not in raws:
-            continue
-        for c in cols:
-            value = parse_amount(F.col(c))
-            parts.append(raws[t].select(F.lit(t).alias("tabela"), "ordem_carga", F.lit(c).alias("coluna"),
-                                        value.alias("valor")).filter(F.col("valor") < 0))
+        if t in raws:
+            tests = [(c, parse_amount(F.col(c)) < 0, parse_amount(F.col(c))) for c in cols]
+            parts.append(failing_cells(raws[t], tests).select(
+                F.lit(t).alias("tabela"), "ordem_carga", "coluna", F.col("valor").cast("decimal(18,2)").alias("valor")))
     return _union(parts)
 
 
@@ -127,9 +137,9 @@ def check_leg_sequence_unique(legs_raw: DataFrame, *, share_per_task: float | No
 
 
 def _declared_rules(df: DataFrame, table: str, columns: dict[str, str]) -> DataFrame:
-    """Values of ``df`` (raw names) that do not fit the declared types of ``table``."""
+    """Values of ``df`` (raw names) that do not fit the declared types of ``table``, in one pass."""
     declared = dict(DECLARED_SILVER[table])
-    parts = []
+    tests = []
     for target, source in columns.items():
         kind = declared[target]
         raw_value = F.col(source)
@@ -144,12 +154,12 @@ def _declared_rules(df: DataFrame, table: str, columns: dict[str, str]) -> DataF
             bad, rule = raw_value.isNotNull() & parse_date(raw_value).isNull(), "tipo"
         else:
             parsed = coerce_key(raw_value)
-            bad = (raw_value.isNotNull() & (parsed.isNull() | parsed.try_cast(kind).isNull()))
+            bad = raw_value.isNotNull() & (parsed.isNull() | parsed.try_cast(kind).isNull())
             rule = "tipo"
-        parts.append(df.filter(bad).select(
-            F.lit(table).alias("tabela_declarada"), "ordem_carga", F.lit(source).alias("coluna"),
-            raw_value.alias("valor"), F.lit(rule).alias("regra")))
-    return _union(parts)
+        tests.append((f"{source}|{rule}", bad, raw_value))
+    return failing_cells(df, tests).select(
+        F.lit(table).alias("tabela_declarada"), "ordem_carga",
+        F.split("coluna", "[|]")[0].alias("coluna"), "valor", F.split("coluna", "[|]")[1].alias("regra"))
 
 
 def check_declared_types(raws: dict[str, DataFrame]) -> DataFrame:

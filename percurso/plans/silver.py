@@ -66,25 +66,32 @@ def _with_order(cols: list, keep_load_order: bool) -> list:
     return (["ordem_carga"] if keep_load_order else []) + cols
 
 
+def available(raw: DataFrame, renames: list[tuple[str, str]]) -> list:
+    """Renamed columns for the optional raw columns that are present, in order."""
+    return [F.col(old).alias(new) for old, new in renames if old in raw.columns]
+
+
 def silver_payments(raw: DataFrame, *, keep_load_order: bool = False) -> DataFrame:
-    """Payments with a numeric key and a cleaned amount; no deduplication, orphans kept."""
+    """Payments with a numeric key and a cleaned amount; no deduplication, orphans kept.
+
+    The key and amount columns are required; the payment type is left out if absent.
+    """
     rows = keyed_children(raw.filter(F.col("valor").isNotNull()))
     return rows.select(*_with_order([
         "id_viagem",
-        F.col("tipo_de_pagamento").alias("tipo_pagamento"),
+        *available(raw, [("tipo_de_pagamento", "tipo_pagamento")]),
         clean_money(F.col("valor")).alias("valor"),
     ], keep_load_order))
 
 
 def silver_legs(raw: DataFrame, *, keep_load_order: bool = False) -> DataFrame:
-    """Legs with a numeric key and their place and transport text unchanged."""
-    return keyed_children(raw).select(*_with_order([
-        "id_viagem",
-        F.col("origem_cidade").alias("origem"),
-        F.col("destino_cidade").alias("destino"),
-        F.col("destino_uf").alias("uf_destino"),
-        F.col("meio_de_transporte").alias("meio_transporte"),
-    ], keep_load_order))
+    """Legs with a numeric key and their place and transport text unchanged.
+
+    Place and transport columns absent from the raw table are left out.
+    """
+    optional = [("origem_cidade", "origem"), ("destino_cidade", "destino"), ("destino_uf", "uf_destino"),
+                ("meio_de_transporte", "meio_transporte")]
+    return keyed_children(raw).select(*_with_order(["id_viagem", *available(raw, optional)], keep_load_order))
 
 
 def ticket_price_column(columns: list[str]) -> str | None:
