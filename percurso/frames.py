@@ -23,9 +23,9 @@ def sql_literal(v) -> str:
     if isinstance(v, decimal.Decimal):
         return f"CAST('{v}' AS DECIMAL(38,18))"
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return f"TIMESTAMP_NTZ '{v.isoformat(sep=' ')}'"
+        if v.tzinfo is None:
+            return f"TIMESTAMP_NTZ '{v.isoformat(sep=' ')}'"
+        return f"TIMESTAMP '{v.astimezone(dt.timezone.utc).isoformat(sep=' ')}'"
     if isinstance(v, dt.date):
         return f"DATE '{v.isoformat()}'"
     if isinstance(v, (list, tuple)):

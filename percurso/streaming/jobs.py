@@ -103,7 +103,8 @@ def start_daily_load_volume_stream(spark: SparkSession, landings: dict[str, str]
         F.count(F.lit(1)).alias("linhas"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("tabela", F.to_date(F.col("janela.start")).alias("dia"), "linhas")
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("janela.start")) / 86400).cast("int"))
+        out = batch.select("tabela", day.alias("dia"), "linhas")
         store.replace(table, out, batch=batch_id)
 
     writer = (daily.writeStream.outputMode("complete").queryName("daily_load_volume")

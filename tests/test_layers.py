@@ -112,3 +112,25 @@ def test_child_cleaning_leaves_out_absent_optional_columns(spark):
                                 "ordem_carga long, identificador_do_processo_de_viagem string, valor string")
     rows = silver.silver_payments(raw).collect()
     assert [tuple(r) for r in rows] == [(7, __import__("decimal").Decimal("10.00"))]
+
+
+def test_raw_to_gold_equals_gold_queries_over_loaded_raw(spark, workdir, root):
+    from percurso.plans import gold
+    long_form = {(r.tabela, r.posicao): (r.chave, r.valor) for r in jobs.raw_to_gold_run(spark, root, workdir).collect()}
+    store = TableStore(spark, workdir)
+    trips = silver.silver_trips(store.read("raw_viagem"))
+    legs = silver.silver_legs(store.read("raw_trecho"))
+    payments = silver.silver_payments(store.read("raw_pagamento"))
+    expected = {
+        "gold_top5_orgaos": gold.top5_agencies(trips), "gold_top3_destinos": gold.top3_destinations(trips, legs),
+        "gold_tipo_pagamento": gold.top_payment_type(payments), "gold_meio_transporte": gold.top_transport_mode(legs),
+        "gold_uf_destino": gold.top_destination_state(legs), "gold_orgao_maior_gasto": gold.top_spending_agency(trips),
+    }
+    for table, df in expected.items():
+        rows = df.collect()
+        for i, r in enumerate(rows, start=1):
+            assert long_form[(table, i)] == (r[0], r[1]), table
+    longest = gold.longest_trip(trips).first()
+    assert long_form[("gold_maior_viagem", 1)] == (longest.id_viagem, longest.valor_total)
+    delivered = store.read("raw_viagem").filter(F.col("arquivo").startswith("remessa")).count()
+    assert delivered > 0
