@@ -366,3 +366,11 @@ def trip_cost_outliers(spark: SparkSession, root: str) -> DataFrame:
 def agency_name_matching(spark: SparkSession, root: str) -> DataFrame:
     return matching.name_matches(_raw(spark, root, "raw_viagem"), _raw(spark, root, "raw_trecho"),
                                  _raw(spark, root, "raw_pagamento"))
+
+
+def agency_refund_share(spark: SparkSession, root: str) -> DataFrame:
+    return gold.agency_refund_share(_trips(spark, root))
+
+
+def payment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return gold.payment_coverage(_trips(spark, root), _payments(spark, root))

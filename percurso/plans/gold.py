@@ -157,3 +157,28 @@ def trip_payment_reconciliation(trips: DataFrame, payments: DataFrame) -> DataFr
         "id_viagem", "valor_total", pago.alias("pago"),
         F.coalesce(F.col("_n"), F.lit(0)).alias("pagamentos"),
         (F.col("valor_total") - pago).cast(MONEY).alias("diferenca"))
+
+
+def agency_refund_share(trips: DataFrame) -> DataFrame:
+    """Per agency: refunds (``valor_devolucao``), total cost and the refund share of the cost.
+
+    The trip total adds the refund, so the share says how much of an agency's reported
+    cost is money returned; ``parcela_devolucao`` is null for an agency with no cost.
+    """
+    sums = trips.groupBy("nome_orgao_superior").agg(
+        F.sum("valor_devolucao").cast(MONEY).alias("devolucao_total"),
+        F.sum("valor_total").cast(MONEY).alias("custo_total"),
+        F.count(F.lit(1)).alias("viagens"))
+    share = F.when(F.col("custo_total") > 0, (F.col("devolucao_total") / F.col("custo_total")).cast("double"))
+    return sums.withColumn("parcela_devolucao", share)
+
+
+def payment_coverage(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per agency: trips, trips with at least one payment on their key, and the share."""
+    paid_keys = payments.select(F.col("id_viagem").alias("_k")).distinct().withColumn("_paid", F.lit(1))
+    keyed = trips.select("nome_orgao_superior", coerce_key(F.col("id_viagem")).alias("_k"))
+    flagged = keyed.join(paid_keys, "_k", "left")
+    sums = flagged.groupBy("nome_orgao_superior").agg(
+        F.count(F.lit(1)).alias("viagens"),
+        F.count("_paid").alias("viagens_pagas"))
+    return sums.withColumn("cobertura", (F.col("viagens_pagas") / F.col("viagens")).cast("double"))

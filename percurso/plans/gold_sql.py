@@ -100,3 +100,17 @@ SELECT t.id_viagem, t.valor_total, CAST(coalesce(k.pago, 0) AS DECIMAL(38,2)) AS
        coalesce(k.pagamentos, 0) AS pagamentos,
        CAST(t.valor_total - coalesce(k.pago, 0) AS DECIMAL(38,2)) AS diferenca
 FROM silver_trips t LEFT JOIN per_key k ON {coerce_key_sql('t.id_viagem')} = k.id_viagem"""
+
+AGENCY_REFUND_SHARE_SQL = f"""WITH {SILVER_TRIPS_CTE}
+SELECT nome_orgao_superior, CAST(sum(valor_devolucao) AS DECIMAL(38,2)) AS devolucao_total,
+       CAST(sum(valor_total) AS DECIMAL(38,2)) AS custo_total, count(*) AS viagens,
+       CASE WHEN sum(valor_total) > 0 THEN CAST(sum(valor_devolucao) AS DOUBLE) / CAST(sum(valor_total) AS DOUBLE) END
+         AS parcela_devolucao
+FROM silver_trips GROUP BY nome_orgao_superior"""
+
+PAYMENT_COVERAGE_SQL = f"""WITH {SILVER_TRIPS_CTE}, {SILVER_PAYMENTS_CTE},
+paid AS (SELECT DISTINCT id_viagem FROM silver_payments)
+SELECT t.nome_orgao_superior, count(*) AS viagens, count(p.id_viagem) AS viagens_pagas,
+       count(p.id_viagem) / count(*) AS cobertura
+FROM silver_trips t LEFT JOIN paid p ON {coerce_key_sql('t.id_viagem')} = p.id_viagem
+GROUP BY t.nome_orgao_superior"""

@@ -28,6 +28,8 @@ CASES = {
     "payment_type_means": gold_sql.PAYMENT_TYPE_MEANS_SQL,
     "agency_paid_ranking": gold_sql.AGENCY_PAID_RANKING_SQL,
     "trip_payment_reconciliation": gold_sql.TRIP_PAYMENT_RECONCILIATION_SQL,
+    "agency_refund_share": gold_sql.AGENCY_REFUND_SHARE_SQL,
+    "payment_coverage": gold_sql.PAYMENT_COVERAGE_SQL,
     "trip_leg_join": analytics_sql.TRIP_LEG_JOIN_SQL,
     "monthly_agency_cost": analytics_sql.MONTHLY_AGENCY_COST_SQL,
     "leg_key_skew_profile": analytics_sql.LEG_KEY_SKEW_PROFILE_SQL,
