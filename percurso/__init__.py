@@ -2,7 +2,7 @@
 
 The package loads ``;``-separated Latin-1 CSV exports of trips, legs, tickets and
 payments into a raw layer, cleans them into typed silver tables, checks them against the
-declared key, reference and range rules, and publishes ranked gold results.
+declared key, referential and range rules, and publishes ranked gold results.
 
 Layout:
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics plans."""
+"""Equivalent SQL (DuckDB dialect) for the analytics plans."""
 
 from percurso.plans.silver_sql import KEY, SILVER_LEGS_CTE, SILVER_TRIPS_CTE, coerce_key_sql
 

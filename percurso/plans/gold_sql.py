@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the gold answers and rankings."""
+"""Equivalent SQL (DuckDB dialect) for the gold answers and rankings."""
 
 from percurso.plans.silver_sql import (
     SILVER_LEGS_CTE, SILVER_PAYMENTS_CTE, SILVER_TRIPS_CTE, coerce_key_sql,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality checks."""
+"""Equivalent SQL (DuckDB dialect) for the quality checks."""
 
 from percurso.plans.gold_sql import coerce_key_sql
 from percurso.plans.silver_sql import KEY, SILVER_TRIPS_CTE, parse_amount_sql

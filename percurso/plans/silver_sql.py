@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver plans, over the raw tables as views.
+"""Equivalent SQL (DuckDB dialect) for the silver plans, over the raw tables as views.
 
 Each constant is one standalone query; the test suite runs it in DuckDB over the same
 Parquet tables and compares the result with the Spark plan.

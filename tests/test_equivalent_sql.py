@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run in DuckDB over the same tables."""
+"""Each job against its equivalent SQL run in DuckDB over the same tables."""
 
 import pytest
 
@@ -44,7 +44,7 @@ ORDERED = {"gold_top5_agencies", "gold_top3_destinations", "gold_top5_agencies_f
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, sf):
+def test_job_matches_equivalent_sql(spark, name, sf):
     root = data_dir(sf)
     df = getattr(jobs, name)(spark, root)
     if name in ORDERED:
@@ -68,7 +68,7 @@ QUALITY_CASES = {
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUALITY_CASES))
-def test_quality_job_matches_reference_sql(spark, name, sf):
+def test_quality_job_matches_equivalent_sql(spark, name, sf):
     root = data_dir(sf)
     df = getattr(jobs, name)(spark, root)
     assert_same_rows(df, duck(root), QUALITY_CASES[name])
