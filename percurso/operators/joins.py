@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from percurso.config import shuffle_partitions
+from percurso.config import estimated_bytes, shuffle_partitions, skew_threshold_bytes
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
@@ -45,8 +45,15 @@ def salted_join(big: DataFrame, small: DataFrame, keys: str | Sequence[str], *,
     then a plain shuffle join on (keys, split). ``how`` may be inner, left, left_semi or
     left_anti: each ``big`` row meets exactly the ``small`` rows it would meet unsplit.
     Null keys never match, as in a plain equi-join.
+
+    When ``big`` is estimated (from file sizes, without running anything) to be smaller
+    than the adaptive skewed-partition threshold, no partition of it can be skewed and the
+    plain join is used; passing ``share_per_task`` or ``hot`` always splits.
     """
     keys = _as_list(keys)
+    if hot is None and share_per_task is None and \
+            estimated_bytes(big) < skew_threshold_bytes(big.sparkSession):
+        return big.join(small, keys, how)
     if hot is None:
         hot = hot_keys(big, keys, share_per_task=share_per_task)
     hot = F.broadcast(hot)

@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from percurso.config import checkpoint_dir, shuffle_partitions
+from percurso.config import checkpoint_dir, estimated_bytes, shuffle_partitions, skew_threshold_bytes
 
 
 # A range smaller than this is ranked in a single task; larger inputs get more ranges.
@@ -43,10 +43,13 @@ def exact_rank(df: DataFrame, order: Sequence[str], *, descending: bool = True,
     the row count of all earlier ranges, a table of one row per range. So the work spreads
     over up to one task per shuffle partition, and equal values always share a range.
     Inputs under ``MIN_ROWS_PER_RANGE`` rows use a single range. A caller that already
-    knows how the order key is spread can pass ``bounds`` and skip that pass.
+    knows how the order key is spread can pass ``bounds`` and skip that pass. With
+    ``materialize``, an input whose plan reads more than the adaptive skew threshold is
+    checkpointed first, so the bounds pass and the ranking read it once; cheaper inputs
+    are simply recomputed.
     """
     spark = df.sparkSession
-    if materialize and bounds is None:
+    if materialize and bounds is None and estimated_bytes(df) >= skew_threshold_bytes(spark):
         checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
     n = buckets or shuffle_partitions(spark)
