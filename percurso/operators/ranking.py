@@ -31,7 +31,8 @@ def _range_bounds(df: DataFrame, key: str, ranges: int) -> list[float]:
 
 def exact_rank(df: DataFrame, order: Sequence[str], *, descending: bool = True,
                out: str = "posicao", out_type: str = "int", materialize: bool = True,
-               buckets: int | None = None, bounds: list[float] | None = None) -> DataFrame:
+               buckets: int | None = None, bounds: list[float] | None = None,
+               single_range_below: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + number of rows that sort strictly before the row.
 
     Rows are ordered by the numeric column ``order[0]`` (descending by default), then by
@@ -42,14 +43,18 @@ def exact_rank(df: DataFrame, order: Sequence[str], *, descending: bool = True,
     ``Bucketizer``), each range is ranked in its own window partition, and each row adds
     the row count of all earlier ranges, a table of one row per range. So the work spreads
     over up to one task per shuffle partition, and equal values always share a range.
-    Inputs under ``MIN_ROWS_PER_RANGE`` rows use a single range. A caller that already
-    knows how the order key is spread can pass ``bounds`` and skip that pass. With
-    ``materialize``, an input whose plan reads more than the adaptive skew threshold is
-    checkpointed first, so the bounds pass and the ranking read it once; cheaper inputs
-    are simply recomputed.
+    Inputs under ``MIN_ROWS_PER_RANGE`` rows use a single range, and so does an input
+    whose plan is estimated (from file sizes, no job) to read less than
+    ``single_range_below`` bytes, by default the adaptive skewed-partition threshold: one
+    task can take it, and the bounds pass is skipped. A caller that already knows how the
+    order key is spread can pass ``bounds``. With ``materialize``, a larger input is
+    checkpointed first, so the bounds pass and the ranking read it once.
     """
     spark = df.sparkSession
-    if materialize and bounds is None and estimated_bytes(df) >= skew_threshold_bytes(spark):
+    small = skew_threshold_bytes(spark) if single_range_below is None else single_range_below
+    if bounds is None and estimated_bytes(df) < small:
+        bounds = []
+    if materialize and bounds is None:
         checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
     n = buckets or shuffle_partitions(spark)

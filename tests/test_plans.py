@@ -37,7 +37,7 @@ def test_dedup_trims_before_the_shuffle(spark):
 
 def test_large_rank_spreads_rows_over_ranges(spark):
     df = spark.range(0, 3 * MIN_ROWS_PER_RANGE, numPartitions=8).select((F.col("id") % 50_000).alias("m"), "id")
-    ranked = exact_rank(df, ["m"], materialize=False)
+    ranked = exact_rank(df, ["m"], materialize=False, single_range_below=0)
     plan = _plan(ranked)
     assert "hashpartitioning(_rank_bucket" in plan
     rows = 3 * MIN_ROWS_PER_RANGE
