@@ -8,14 +8,16 @@ folder.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from percurso.config import scratch_root
 from percurso.operators import graph
 from percurso.plans import (analytics, approx, gold, ingest, layers, matching, outliers, quality, refresh, silver,
                             statements)
-from percurso.schemas import GOLD_TABLES
+from percurso.schemas import GOLD_TABLES, RAW_TABLES
 from percurso.sources import delivery, jdbc
 from percurso.sources.raw import read_table
 from percurso.sources.store import TableStore
@@ -156,9 +158,7 @@ def trip_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reloaded_rows_report(spark: SparkSession, root: str) -> DataFrame:
-    from functools import reduce
-    parts = [analytics.reloaded_rows(_raw(spark, root, t), t)
-             for t in ("raw_viagem", "raw_trecho", "raw_pagamento", "raw_passagem")]
+    parts = [analytics.reloaded_rows(_raw(spark, root, t), t) for t in RAW_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -167,20 +167,15 @@ def ignored_trip_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_load_audit(spark: SparkSession, root: str) -> DataFrame:
-    from functools import reduce
-    parts = [analytics.load_audit(_raw(spark, root, t), t)
-             for t in ("raw_viagem", "raw_trecho", "raw_pagamento", "raw_passagem")]
+    parts = [analytics.load_audit(_raw(spark, root, t), t) for t in RAW_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 
 
 
 # -- quality -----------------------------------------------------------------------------
-RAW_NAMES = ("raw_viagem", "raw_trecho", "raw_pagamento", "raw_passagem")
-
-
 def _raws(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: _raw(spark, root, t) for t in RAW_NAMES}
+    return {t: _raw(spark, root, t) for t in RAW_TABLES}
 
 
 def check_trip_primary_key(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +246,7 @@ def layer_store(spark: SparkSession, root: str, out: str | None = None, label: s
     folder and the input files are never written.
     """
     store = output_store(spark, out, label)
-    for t in RAW_NAMES:
+    for t in RAW_TABLES:
         if not store.exists(t):
             store.adopt(t, f"{root.rstrip('/')}/{t}.parquet")
     return store
@@ -342,7 +337,6 @@ def silver_jdbc_export(spark: SparkSession, root: str, url: str | None = None,
 
     Without a ``url`` the target is an in-memory database inside this JVM.
     """
-    import uuid
     if url is None:
         url, properties = jdbc.embedded_url(f"percurso_{uuid.uuid4().hex[:8]}")
     tables = {"silver_viagem": _trips(spark, root), "silver_pagamento": _payments(spark, root),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from percurso.frames import literal_frame
 from percurso.plans.layers import raw_schema
 from percurso.schemas import RAW_COLUMNS, RAW_TABLES
-from percurso.sources.delivery import FileFacts, file_facts, parse_records
+from percurso.sources.delivery import FileFacts, file_facts, parse_records_with_file_index
 from percurso.sources.store import TableStore
 
 STATUS_SCHEMA = "arquivo string, tabela string, linhas bigint, ok boolean"
@@ -68,17 +68,14 @@ def stage_delivery(store: TableStore, lines: DataFrame, files: list[FileFacts],
     tables = sorted({f.tabela for f in files})
     chosen = {f.arquivo for f in files}
     skip = {f.arquivo for f in facts if f.arquivo not in chosen}
-    records = parse_records(lines, tables, facts, skip=skip)
-    index = {f.arquivo: i for i, f in enumerate(files)}
-    file_idx = F.lit(None).cast("int")
-    for name, i in index.items():
-        file_idx = F.when(F.col("arquivo") == name, F.lit(i)).otherwise(file_idx)
+    records = parse_records_with_file_index(lines, tables, facts, skip=skip)
+    index = {f.arquivo: i for i, f in enumerate(f for f in facts if f.arquivo in chosen)}
     columns = []
     for t in tables:
         columns += [c for c in RAW_COLUMNS[t] if c not in columns]
     staged = (_with_load_columns(records, bases, loaded_at)
               .select("ordem_carga", "arquivo", "carga_ts", *columns,
-                      F.col("tabela").alias("_table"), file_idx.alias("_file")))
+                      F.col("tabela").alias("_table"), "_file"))
     folder = f"{store.root}/_staging/{uuid.uuid4().hex}"
     staged.write.mode("errorifexists").partitionBy("_table", "_file").parquet(folder)
     return {f.arquivo: f"{folder}/_table={f.tabela}/_file={index[f.arquivo]}" for f in files}

@@ -175,3 +175,12 @@ def parse_records(lines: DataFrame, tables: str | list[str], facts: list[FileFac
         *[F.expr(f"try_element_at(_fields, _pos[{i}])").alias(c) for i, c in enumerate(targets)])
     return raw_values.select("tabela", "arquivo", "registro", "_seq",
                              *[resolve_null_tokens(c).alias(c) for c in targets])
+
+
+def parse_records_with_file_index(lines: DataFrame, tables: list[str], facts: list[FileFacts],
+                                  *, skip: set[str] = frozenset()) -> DataFrame:
+    """:func:`parse_records` plus ``_file``, the file's position among the parsed files."""
+    mine = [f for f in facts if f.tabela in tables and f.ok and f.arquivo not in skip]
+    index = literal_frame(lines.sparkSession, [(f.arquivo, i) for i, f in enumerate(mine)],
+                          "arquivo string, _file int")
+    return parse_records(lines, tables, facts, skip=skip).join(F.broadcast(index), "arquivo")

@@ -37,6 +37,7 @@ class TableStore:
         self._jvm = jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._seen: dict[str, dict[str, dict]] = {}
 
     # -- file system helpers -------------------------------------------------------------
     def _fs(self, path: str):
@@ -78,13 +79,21 @@ class TableStore:
         return f"{self.table_dir(table)}/_commits"
 
     def commits(self, table: str) -> list[dict]:
-        """All commits of ``table`` in order."""
+        """All commits of ``table`` in order.
+
+        Commit files never change once written, so each is read once per store object;
+        later calls only list the folder and read the new ones.
+        """
         cdir = self._commit_dir(table)
         if not self._exists(cdir):
             return []
         names = sorted(s.getPath().getName() for s in self._fs(cdir).listStatus(self._Path(cdir))
                        if s.getPath().getName().endswith(".json"))
-        return [json.loads(self._read_text(f"{cdir}/{n}")) for n in names]
+        seen = self._seen.setdefault(table, {})
+        for n in names:
+            if n not in seen:
+                seen[n] = json.loads(self._read_text(f"{cdir}/{n}"))
+        return [seen[n] for n in names]
 
     def _commit(self, table: str, entry: dict) -> dict:
         for _ in range(100):
