@@ -6,54 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from percurso.config import checkpoint_dir
+from percurso.operators.ranking import exact_rank
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame, *, max_rounds: int = 200,
                          checkpoint_every: int = 3) -> DataFrame:
-    """Label every vertex with the smallest vertex of its component.
-
-    ``edges`` has columns ``src`` and ``dst``; ``vertices`` has ``v`` (isolated vertices
-    are their own component). Each round every vertex takes the smallest label among
-    itself and its neighbours, then jumps to the label of its label, which roughly halves
-    the distance to the component minimum per round. Every round is a distributed
-    join and aggregate; labels are checkpointed to the shared checkpoint folder every few
-    rounds so lineage stays short and a lost executor recomputes little.
+    """Label every vertex (``v``, a long) with the smallest vertex of its component.
+
+    ``edges`` has long columns ``src`` and ``dst``; isolated vertices are their own
+    component. Each round every vertex takes the smallest label among itself and its
+    neighbours, then jumps to the label of its label, which roughly halves the distance to
+    the component minimum per round. Labels only ever decrease, so the round in which
+    their sum stops changing is the last. Every round is a distributed join and aggregate;
+    labels are checkpointed to the shared checkpoint folder every few rounds so lineage
+    stays short and a lost executor recomputes little.
     """
     checkpoint_dir(edges.sparkSession)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct())
-    both = both.checkpoint(eager=True)
+            .filter(F.col("src") != F.col("dst")).distinct()).checkpoint(eager=True)
     labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint(eager=True)
+    total = labels.agg(F.sum("label")).first()[0]
+    cached = None
     for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("v", "src"), "src").select(
-            F.col("dst").alias("v"), "label")
+        offered = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
         best = offered.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
-        jumped = (best.join(best.select(F.col("v").alias("label"), F.col("label").alias("_up")), "label", "left")
-                  .select("v", F.least("label", F.coalesce("_up", "label")).alias("label")))
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint(eager=True)
-        else:
-            jumped = jumped.persist()
-        previous = labels.select("v", F.col("label").alias("_before"))
-        changed = jumped.join(previous, "v").filter(F.col("label") != F.col("_before")).limit(1).count()
+        up = best.select(F.col("v").alias("label"), F.col("label").alias("_up"))
+        jumped = best.join(up, "label", "left").select("v", F.least("label", F.coalesce("_up", "label")).alias("label"))
+        jumped = jumped.checkpoint(eager=True) if round_no % checkpoint_every == 0 else jumped.persist()
+        new_total = jumped.agg(F.sum("label")).first()[0]
+        if cached is not None:
+            cached.unpersist()
+        cached = jumped if round_no % checkpoint_every else None
         labels = jumped
-        if changed == 0:
+        if new_total == total:
             return labels
+        total = new_total
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def city_components(legs: DataFrame) -> DataFrame:
     """Cities (origin and destination texts) grouped into route networks.
 
-    One row per city: ``cidade``, ``componente`` (smallest city text of its network) and
+    Cities get dense numeric ids (ranked by a hash of the text, then the text, so ids are
+    unique and spread evenly), components are found on the ids, and each component is
+    named by its smallest city text. One row per city: ``cidade``, ``componente`` and
     ``tamanho`` (cities in the network).
     """
-    linked = legs.filter(F.col("origem").isNotNull() & F.col("destino").isNotNull()).select(
-        F.col("origem").alias("src"), F.col("destino").alias("dst"))
-    cities = (legs.select(F.col("origem").alias("v")).unionByName(legs.select(F.col("destino").alias("v")))
-              .filter(F.col("v").isNotNull()).distinct())
-    labels = connected_components(linked, cities)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamanho"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("cidade"), F.col("label").alias("componente"), "tamanho")
+    cities = (legs.select(F.col("origem").alias("cidade")).unionByName(legs.select(F.col("destino").alias("cidade")))
+              .filter(F.col("cidade").isNotNull()).distinct())
+    ids = exact_rank(cities.withColumn("_h", F.xxhash64("cidade")), ["_h", "cidade"], descending=False,
+                     out="v", out_type="bigint").select("cidade", "v").checkpoint(eager=True)
+    links = legs.filter(F.col("origem").isNotNull() & F.col("destino").isNotNull()).select("origem", "destino").distinct()
+    edges = (links.join(ids.select(F.col("cidade").alias("origem"), F.col("v").alias("src")), "origem")
+             .join(ids.select(F.col("cidade").alias("destino"), F.col("v").alias("dst")), "destino")
+             .select("src", "dst"))
+    labels = connected_components(edges, ids.select("v"))
+    named = labels.join(ids, "v")
+    groups = named.groupBy("label").agg(F.min("cidade").alias("componente"), F.count(F.lit(1)).alias("tamanho"))
+    return named.join(groups, "label").select("cidade", "componente", "tamanho")
