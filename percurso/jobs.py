@@ -72,11 +72,19 @@ def silver_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 # -- gold --------------------------------------------------------------------------------
 def _publish(spark: SparkSession, query: str, df: DataFrame, out: str | None) -> DataFrame:
-    """Replace the gold table of ``query`` with ``df`` and return the stored rows."""
+    """Replace the gold table of ``query`` with ``df``; return the stored rows in query order.
+
+    Stored rows carry no order; gold tables hold at most five rows, so ordering them by
+    measure descending, then key ascending (nulls last) on read is free.
+    """
     store = output_store(spark, out, "gold")
     table = GOLD_TABLES[query]
     store.replace(table, df)
-    return store.read(table)
+    stored = store.read(table)
+    key, measure = stored.columns[0], stored.columns[1]
+    if query == "gold_longest_trip":
+        measure = "duracao_dias"
+    return stored.orderBy(stored[measure].desc(), stored[key].asc_nulls_last())
 
 
 def gold_top5_agencies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
