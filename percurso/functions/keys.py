@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A number whose digits are all zero, with any exponent: Spark's decimal cast rejects
+# such text when the exponent is large (it counts digits before the value), yet it is 0.
+ZERO_NUMBER = r"^\s*[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def coerce_key(c: Column) -> Column:
@@ -11,4 +16,5 @@ def coerce_key(c: Column) -> Column:
     ``007`` -> 7, ``12.9`` -> 12, ``1e3`` -> 1000; text that does not parse or falls
     outside 64-bit integers gives null.
     """
-    return c.try_cast("decimal(38,18)").try_cast("bigint")
+    return F.when(c.rlike(ZERO_NUMBER), F.lit(0).cast("bigint")).otherwise(
+        c.try_cast("decimal(38,18)").try_cast("bigint"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from percurso.functions.keys import ZERO_NUMBER
+
 AMOUNT_TYPE = "decimal(18,2)"
 
 # An amount with a thousands dot: optional sign, 1-3 digits, groups of '.ddd', ',' decimals.
@@ -17,7 +19,8 @@ def parse_amount(c: Column) -> Column:
     Exponents and surrounding white space are accepted; anything else, infinities and
     values past 16 integer digits give null.
     """
-    return F.translate(c, ",", ".").try_cast(AMOUNT_TYPE)
+    text = F.translate(c, ",", ".")
+    return F.when(text.rlike(ZERO_NUMBER), F.lit(0).cast(AMOUNT_TYPE)).otherwise(text.try_cast(AMOUNT_TYPE))
 
 
 def clean_money(c: Column) -> Column:

@@ -65,3 +65,67 @@ def test_null_tokens(spark):
     assert _apply(spark, values, resolve_null_tokens) == expected
     df = spark.createDataFrame([(v,) for v in values], "v string")
     assert [r[0] for r in df.select(resolve_null_tokens("v")).collect()] == expected
+
+
+# Brute-force models of the cleaning rules, compared on many random short texts.
+NUMBER = __import__("re").compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+def _number(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not NUMBER.match(t):
+        return None
+    with decimal.localcontext() as ctx:
+        ctx.prec = 400
+        value = D(t)
+        return value if abs(value) < D("1e40") else None
+
+
+def money_model(text):
+    value = _number(None if text is None else text.replace(",", "."))
+    if value is None:
+        return D("0.00")
+    with decimal.localcontext() as ctx:
+        ctx.prec = 400
+        cents = value.quantize(D("0.01"), rounding=decimal.ROUND_HALF_UP)
+    return max(cents, D("0.00")) if abs(cents) < D("1e16") else D("0.00")
+
+
+def key_model(text):
+    value = _number(text)
+    if value is None or "." in (text or "") and len(text.split(".")[1].split("e")[0].split("E")[0]) > 18:
+        return "skip"
+    whole = int(value)
+    return whole if -(2 ** 63) <= whole < 2 ** 63 else None
+
+
+def date_model(text):
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+        return None
+    d, m, y = (int(x) for x in text.split("/"))
+    try:
+        return dt.date(y, m, d) if y > 0 else "skip"
+    except ValueError:
+        return None
+
+
+def _random_texts(alphabet, n, longest, seed):
+    import random
+    rng = random.Random(seed)
+    return sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, longest))) for _ in range(n)})
+
+
+@pytest.mark.parametrize("fn,model,alphabet,longest", [
+    (clean_money, money_model, "0123456789,.-+ e", 7),
+    (coerce_key, key_model, "0123456789.-+ eE", 8),
+    (parse_date, date_model, "0123456789/", 10),
+])
+def test_cleaning_matches_brute_force_model(spark, fn, model, alphabet, longest):
+    texts = _random_texts(alphabet, 6000, longest, seed=11)
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = {r.v: r.c for r in df.select("v", fn(F.col("v")).alias("c")).collect()}
+    wrong = [(t, got[t], model(t)) for t in texts if model(t) != "skip" and got[t] != model(t)]
+    assert wrong == []
