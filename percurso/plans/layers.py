@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from percurso.frames import literal_frame
 from percurso.functions.dates import parse_date
@@ -37,25 +38,22 @@ RAW_OF_DECLARED = {"silver_viagem": "raw_viagem", "silver_passagem": "raw_passag
                    "silver_pagamento": "raw_pagamento", "silver_trecho": "raw_trecho"}
 DECLARED_OF_RAW = {raw: declared for declared, raw in RAW_OF_DECLARED.items()}
 
-_SPARK_TYPES = {"int": "int", "date": "date"}
-
-
-def _spark_type(kind: str) -> str:
+def _spark_type(kind: str):
+    """Spark type of a declared column type; amounts are widened so no value is lost."""
     if kind.startswith("varchar"):
-        return "string"
+        return StringType()
     if kind.startswith("decimal"):
-        return "decimal(18,2)" if kind == "decimal(10,2)" else "decimal(20,2)"
-    return _SPARK_TYPES[kind]
+        return DecimalType(18, 2) if kind == "decimal(10,2)" else DecimalType(20, 2)
+    return {"int": IntegerType(), "date": DateType()}[kind]
 
 
 def declared_schema(table: str) -> StructType:
-    """Spark schema of a declared silver table (amounts widened so no value is lost)."""
-    from pyspark.sql.types import _parse_datatype_string
-    return StructType([StructField(c, _parse_datatype_string(_spark_type(k))) for c, k in DECLARED_SILVER[table]])
+    """Spark schema of a declared silver table."""
+    return StructType([StructField(c, _spark_type(k)) for c, k in DECLARED_SILVER[table]])
 
 
 def raw_schema(table: str) -> StructType:
-    from pyspark.sql.types import LongType, StringType, TimestampType
+    """Schema of a raw table: the three load columns, then every data column as text."""
     load = [StructField("ordem_carga", LongType(), False), StructField("arquivo", StringType(), False),
             StructField("carga_ts", TimestampType(), False)]
     return StructType(load + [StructField(c, StringType()) for c in RAW_COLUMNS[table]])
