@@ -114,3 +114,12 @@ SELECT t.nome_orgao_superior, count(*) AS viagens, count(p.id_viagem) AS viagens
        count(p.id_viagem) / count(*) AS cobertura
 FROM silver_trips t LEFT JOIN paid p ON {coerce_key_sql('t.id_viagem')} = p.id_viagem
 GROUP BY t.nome_orgao_superior"""
+
+# Rows written by each gold table of the gold refresh.
+GOLD_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS tabela, count(*) AS linhas FROM ({sql})"
+    for table, sql in (("gold_top5_orgaos", GOLD_TOP5_AGENCIES_SQL), ("gold_top3_destinos", GOLD_TOP3_DESTINATIONS_SQL),
+                       ("gold_maior_viagem", GOLD_LONGEST_TRIP_SQL), ("gold_tipo_pagamento", GOLD_TOP_PAYMENT_TYPE_SQL),
+                       ("gold_meio_transporte", GOLD_TOP_TRANSPORT_MODE_SQL),
+                       ("gold_uf_destino", GOLD_TOP_DESTINATION_STATE_SQL),
+                       ("gold_orgao_maior_gasto", GOLD_TOP_SPENDING_AGENCY_SQL)))

@@ -93,3 +93,9 @@ SELECT id_viagem, tipo_pagamento, valor FROM silver_payments"""
 
 SILVER_TICKETS_SQL = f"""WITH {SILVER_TICKETS_CTE}
 SELECT id_viagem, valor_passagem FROM silver_tickets"""
+
+# Rows written by each silver table of the silver refresh.
+SILVER_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS tabela, count(*) AS linhas FROM ({sql})"
+    for table, sql in (("silver_viagem", SILVER_TRIPS_SQL), ("silver_pagamento", SILVER_PAYMENTS_SQL),
+                       ("silver_trecho", SILVER_LEGS_SQL), ("silver_passagem", SILVER_TICKETS_SQL)))

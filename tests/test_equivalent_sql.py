@@ -13,6 +13,8 @@ CASES = {
     "silver_payments": silver_sql.SILVER_PAYMENTS_SQL,
     "silver_legs": silver_sql.SILVER_LEGS_SQL,
     "silver_tickets": silver_sql.SILVER_TICKETS_SQL,
+    "silver_refresh": silver_sql.SILVER_REFRESH_SQL,
+    "gold_refresh": gold_sql.GOLD_REFRESH_SQL,
     "gold_top5_agencies": gold_sql.GOLD_TOP5_AGENCIES_SQL,
     "gold_top3_destinations": gold_sql.GOLD_TOP3_DESTINATIONS_SQL,
     "gold_longest_trip": gold_sql.GOLD_LONGEST_TRIP_SQL,
