@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from percurso.frames import literal_frame
+from percurso.operators.dedup import drop_stored_keys
 from percurso.plans import gold, silver
 from percurso.plans.ingest import ingest_delivery
 from percurso.schemas import GOLD_TABLES, SILVER_OF_RAW
@@ -134,7 +135,7 @@ def merge_trip_loads(store: TableStore, raw: DataFrame, table: str = "silver_via
             continue
         batch = silver.silver_trips(raw.filter(F.col("arquivo") == load), keep_load_order=True)
         if store.exists(table):
-            batch = batch.join(store.read(table).select("id_viagem"), "id_viagem", "left_anti")
+            batch = drop_stored_keys(batch, store.read(table), "id_viagem")
             store.append(table, batch, sources=[load])
         else:
             store.replace(table, batch, sources=[load])
