@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,14 +28,6 @@ def clean_header(c: Column) -> Column:
     return F.regexp_replace(out, r"^\s+|\s+$", "")
 
 
-def clean_header_text(name: str) -> str:
-    """Python twin of :func:`clean_header`, for header lines already on the driver."""
-    out = name.replace('"', "").replace("\ufeff", "")
-    if out.startswith(LATIN1_BOM):
-        out = out[len(LATIN1_BOM):]
-    return out.replace("\u00a0", " ").strip()
-
-
 def fold_accents(c: Column) -> Column:
     """Lower case with the accents of Latin-1 letters removed."""
     return F.lower(F.translate(c, ACCENTED, UNACCENTED))
@@ -50,12 +39,6 @@ def fold_name(c: Column) -> Column:
     return F.regexp_replace(out, "^_+|_+$", "")
 
 
-def fold_name_text(name: str) -> str:
-    """Python twin of :func:`fold_name`."""
-    plain = "".join(ch for ch in unicodedata.normalize("NFKD", name) if not unicodedata.combining(ch))
-    return re.sub("[^a-z0-9]+", "_", plain.lower()).strip("_")
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

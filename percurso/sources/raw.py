@@ -12,11 +12,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(table_path(root, name))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on whatever file system Hadoop resolves it to."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
