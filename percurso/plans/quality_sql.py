@@ -90,3 +90,35 @@ _ENTERING = {
 SURROGATE_IDS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS tabela, ordem_carga, row_number() OVER (ORDER BY ordem_carga) AS id FROM {t} WHERE {cond}"
     for t, cond in _ENTERING.items())
+
+
+def _declared_types_sql() -> str:
+    from percurso.plans.silver_sql import parse_date_sql
+    from percurso.schemas import DECLARED_SILVER, DECLARED_SOURCES, TRIP_RENAMES
+    sources = {"silver_viagem": ("raw_viagem", {new: raw for raw, new in TRIP_RENAMES})}
+    for declared, raw_table in (("silver_passagem", "raw_passagem"), ("silver_pagamento", "raw_pagamento"),
+                                ("silver_trecho", "raw_trecho")):
+        sources[declared] = (raw_table, DECLARED_SOURCES[declared])
+    parts = []
+    for declared, (raw_table, columns) in sources.items():
+        kinds = dict(DECLARED_SILVER[declared])
+        for target, source in columns.items():
+            kind = kinds[target]
+            if kind.startswith("varchar"):
+                bad, rule = f"length({source}) > {int(kind[8:-1])}", "comprimento"
+            elif kind.startswith("decimal"):
+                parsed = parse_amount_sql(source)
+                bad, rule = (f"({source} IS NOT NULL AND ({parsed}) IS NULL) OR abs({parsed}) >= 100000000",
+                             "precisao")
+            elif kind == "date":
+                bad, rule = f"{source} IS NOT NULL AND ({parse_date_sql(source)}) IS NULL", "tipo"
+            else:
+                key = coerce_key_sql(source)
+                bad, rule = (f"{source} IS NOT NULL AND (({key}) IS NULL OR ({key}) NOT BETWEEN -2147483648 "
+                             f"AND 2147483647)", "tipo")
+            parts.append(f"SELECT '{raw_table}' AS tabela, ordem_carga, '{declared}' AS tabela_declarada, "
+                         f"'{source}' AS coluna, {source} AS valor, '{rule}' AS regra FROM {raw_table} WHERE {bad}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_DECLARED_TYPES_SQL = _declared_types_sql()

@@ -61,6 +61,7 @@ QUALITY_CASES = {
     "check_nonnegative": quality_sql.CHECK_NONNEGATIVE_SQL,
     "check_orphans": quality_sql.CHECK_ORPHANS_SQL,
     "check_leg_sequence_unique": quality_sql.CHECK_LEG_SEQUENCE_UNIQUE_SQL,
+    "check_declared_types": quality_sql.CHECK_DECLARED_TYPES_SQL,
     "quality_report": quality_sql.QUALITY_REPORT_SQL,
     "quarantine_bad_rows": quality_sql.QUARANTINE_BAD_ROWS_SQL,
     "declared_write_gate": quality_sql.DECLARED_WRITE_GATE_SQL,
