@@ -376,3 +376,9 @@ def agency_refund_share(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_coverage(spark: SparkSession, root: str) -> DataFrame:
     return gold.payment_coverage(_trips(spark, root), _payments(spark, root))
+
+
+def gold_top5_agencies_matched(spark: SparkSession, root: str) -> DataFrame:
+    matches = matching.name_matches(_raw(spark, root, "raw_viagem"), _raw(spark, root, "raw_trecho"),
+                                    _raw(spark, root, "raw_pagamento"))
+    return matching.top_agencies_by_canonical_name(_trips(spark, root), matches)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from percurso.functions.text import fold_accents
+from percurso.operators.ranking import top_k
 
 # Short connecting words that writers add, drop or swap in agency and city names.
 CONNECTIVES = ("a", "as", "o", "os", "da", "das", "de", "do", "dos", "e")
@@ -72,3 +73,21 @@ def name_matches(trips_raw: DataFrame, legs_raw: DataFrame, payments_raw: DataFr
     cols = ["tipo", "variante", "canonico", "chave", "grupo", "ocorrencias", "variantes"]
     return agency_variants(trips_raw, payments_raw).select(*cols).unionByName(
         city_variants(legs_raw).select(*cols))
+
+
+def top_agencies_by_canonical_name(trips: DataFrame, matches: DataFrame, k: int = 5) -> DataFrame:
+    """Top agencies by total trip cost once every written variant maps to its canonical name.
+
+    Each trip's agency text is replaced by the canonical name of its group (text with no
+    learned group stays as written), then costs are summed per canonical name. Ties by
+    name ascending, nulls last.
+    """
+    names = matches.filter(F.col("tipo") == "orgao").select(
+        F.col("variante").alias("nome_orgao_superior"), "canonico")
+    mapped = trips.join(names, "nome_orgao_superior", "left").withColumn(
+        "nome_canonico", F.coalesce("canonico", "nome_orgao_superior"))
+    sums = mapped.groupBy("nome_canonico").agg(
+        F.sum("valor_total").cast("decimal(38,2)").alias("custo_total"),
+        F.count(F.lit(1)).alias("viagens"),
+        F.countDistinct("nome_orgao_superior").alias("variantes"))
+    return top_k(sums, "custo_total", "nome_canonico", k)

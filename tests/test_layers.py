@@ -134,3 +134,11 @@ def test_raw_to_gold_equals_gold_queries_over_loaded_raw(spark, workdir, root):
     assert long_form[("gold_maior_viagem", 1)] == (longest.id_viagem, longest.valor_total)
     delivered = store.read("raw_viagem").filter(F.col("arquivo").startswith("remessa")).count()
     assert delivered > 0
+
+
+def test_matched_top_agencies_cover_the_folded_groups(spark, root):
+    matched = jobs.gold_top5_agencies_matched(spark, root).collect()
+    folded = jobs.gold_top5_agencies_folded(spark, root).collect()
+    assert len(matched) == 5
+    assert matched[0].custo_total >= folded[0].custo_total
+    assert all(a.custo_total >= b.custo_total for a, b in zip(matched, matched[1:]))
