@@ -104,6 +104,18 @@ def check_nonnegative(raws: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def cell_rule_violations(raws: dict[str, DataFrame]) -> DataFrame:
+    """(tabela, ordem_carga, regra) for the not-null and non-negative rules, one scan per table."""
+    parts = []
+    for t, raw in raws.items():
+        tests = [(NOT_NULL, F.col(c).isNull(), F.lit(None)) for c in NOT_NULL_COLUMNS.get(t, ())]
+        tests += [(NON_NEGATIVE, parse_amount(F.col(c)) < 0, F.lit(None)) for c in NON_NEGATIVE_COLUMNS.get(t, ())]
+        if tests:
+            parts.append(failing_cells(raw, tests).select(F.lit(t).alias("tabela"), "ordem_carga",
+                                                          F.col("coluna").alias("regra")))
+    return _union(parts)
+
+
 def parent_keys(trips_raw: DataFrame) -> DataFrame:
     """Distinct numeric keys of the cleaned trips."""
     trips = silver.silver_trips(trips_raw)
@@ -185,8 +197,7 @@ def rule_violations(raws: dict[str, DataFrame], *, share_per_task: float | None
     parts = [
         check_trip_primary_key(raws["raw_viagem"], share_per_task=share_per_task).select(
             F.lit("raw_viagem").alias("tabela"), "ordem_carga", F.lit(PRIMARY_KEY).alias("regra")),
-        check_not_null(raws).select("tabela", "ordem_carga", F.lit(NOT_NULL).alias("regra")),
-        check_nonnegative(raws).select("tabela", "ordem_carga", F.lit(NON_NEGATIVE).alias("regra")),
+        cell_rule_violations(raws),
         check_orphans(raws, share_per_task=share_per_task).select(
             "tabela", "ordem_carga", F.lit(FOREIGN_KEY).alias("regra")),
     ]
