@@ -55,7 +55,8 @@ SELECT * FROM pairs WHERE len(colunas) > 0"""
 IGNORED_TRIP_CORRECTIONS_SQL = _ignored_sql()
 
 RAW_LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{t}' AS tabela, arquivo, count(*) AS linhas, min(carga_ts) AS carga_ts,
+    f"""SELECT '{t}' AS tabela, arquivo, count(*) AS linhas,
+       CAST(min(carga_ts) AT TIME ZONE 'UTC' AS TIMESTAMP) AS carga_ts,
        min(ordem_carga) AS primeira_ordem, max(ordem_carga) AS ultima_ordem FROM {t} GROUP BY arquivo"""
     for t in ("raw_viagem", "raw_trecho", "raw_pagamento", "raw_passagem"))
 
