@@ -20,9 +20,10 @@ def name_key(c) -> F.Column:
 
 
 def _canonical(variants: DataFrame, group: str) -> DataFrame:
-    """Per group, the most frequent variant (ties: smallest text) as canonical name."""
+    """Per group, the most frequent variant as canonical name (ties: shortest, then smallest text)."""
+    order = F.struct(F.lit(0) - F.col("ocorrencias"), F.length("variante"), F.col("variante"))
     best = variants.groupBy(group).agg(
-        F.max_by("variante", F.struct("ocorrencias", F.lit(0) - F.length("variante"))).alias("canonico"),
+        F.min_by("variante", order).alias("canonico"),
         F.count(F.lit(1)).alias("variantes"), F.sum("ocorrencias").alias("ocorrencias_grupo"))
     return variants.join(best, group)
 
@@ -30,7 +31,8 @@ def _canonical(variants: DataFrame, group: str) -> DataFrame:
 def agency_variants(trips_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
     """Agency name variants grouped by agency code when known, else by spelling key.
 
-    A name's code is the ``codigo_do_orgao_superior`` it is most often written with; names
+    A name's code is the ``codigo_do_orgao_superior`` it is most often written with (ties:
+    the smallest code); names
     sharing a code are one agency whatever their spelling, and names never seen with a
     code fall back to their spelling key. Paying agency names
     from payments join through the spelling key.
@@ -43,7 +45,8 @@ def agency_variants(trips_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
     per_code = rows.groupBy("variante", "codigo").agg(F.count(F.lit(1)).alias("_n"))
     counted = per_code.groupBy("variante").agg(
         F.sum("_n").alias("ocorrencias"),
-        F.max_by("codigo", F.when(F.col("codigo").isNotNull(), F.col("_n"))).alias("codigo"))
+        F.min_by("codigo", F.when(F.col("codigo").isNotNull(),
+                                  F.struct(F.lit(0) - F.col("_n"), F.col("codigo")))).alias("codigo"))
     keyed = counted.withColumn("chave", name_key(F.col("variante")))
     by_key_code = keyed.filter(F.col("codigo").isNotNull()).groupBy("chave").agg(F.min("codigo").alias("_code"))
     grouped = (keyed.join(by_key_code, "chave", "left")
