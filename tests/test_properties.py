@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from percurso import jobs
@@ -151,3 +153,17 @@ def test_city_components_match_union_find(spark, root):
     expected = {c: (min(g), len(g)) for g in groups.values() for c in g}
     got = {r.cidade: (r.componente, r.tamanho) for r in jobs.city_route_components(spark, root).collect()}
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=20), min_size=1, max_size=120),
+       st.lists(st.integers(min_value=0, max_value=25), min_size=0, max_size=40),
+       st.sampled_from(["inner", "left", "left_semi", "left_anti"]))
+def test_salted_join_equals_plain_join(spark, keys, small_keys, how):
+    # One key made to hold about a third of the big side, as a hot key would.
+    big_rows = [(k, i) for i, k in enumerate(keys)] + [(3, 1000 + i) for i in range(len(keys) // 2)]
+    big = spark.createDataFrame(big_rows, "k int, o int")
+    small = spark.createDataFrame([(k, f"v{k}") for k in small_keys], "k int, v string")
+    salted = salted_join(big, small, "k", how=how, spread=["o"], share_per_task=0.05)
+    plain = big.join(small, "k", how)
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
