@@ -16,7 +16,8 @@ from percurso.config import build_session
 def job_names() -> list[str]:
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and f.__module__ == jobs.__name__ and not n.startswith("_")
-                  and list(inspect.signature(f).parameters)[:2] == ["spark", "root"])
+                  and list(inspect.signature(f).parameters)[:2] == ["spark", "root"]
+                  and inspect.signature(f).return_annotation in ("DataFrame", "pyspark.sql.DataFrame"))
 
 
 def main(argv: list[str] | None = None) -> None:
