@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from percurso.plans.gold import trip_keys
+from percurso.functions.keys import coerce_key
 
 # Robust z-score above which a trip is flagged, and the scale that makes MAD a std. dev.
 FLAG_SCORE = 3.5
@@ -31,10 +31,9 @@ def trip_cost_outliers(trips: DataFrame, legs: DataFrame) -> DataFrame:
     beyond 3.5 in either direction.
     """
     per_key = legs.groupBy(F.col("id_viagem").alias("_k")).agg(F.count(F.lit(1)).alias("_legs"))
-    keyed = trip_keys(trips, "id_viagem", "nome_orgao_superior", "duracao_dias", "valor_total")
-    unkeyed = trips.select("id_viagem", "nome_orgao_superior", "duracao_dias", "valor_total").join(
-        keyed.select("id_viagem"), "id_viagem", "left_anti").withColumn("_k", F.lit(None).cast("bigint"))
-    scored = (keyed.unionByName(unkeyed).join(per_key, "_k", "left")
+    keyed = trips.select(coerce_key(F.col("id_viagem")).alias("_k"), "id_viagem", "nome_orgao_superior",
+                         "duracao_dias", "valor_total")
+    scored = (keyed.join(per_key, "_k", "left")
               .withColumn("trechos", F.coalesce(F.col("_legs"), F.lit(0)))
               .withColumn("_x", F.log1p(F.col("valor_total").cast("double")))
               .withColumn("faixa_duracao", duration_band(F.col("duracao_dias")))
