@@ -7,10 +7,13 @@ import unicodedata
 
 import duckdb
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from percurso import jobs
 from percurso.functions.text import NULL_TOKENS
 from percurso.schemas import FILE_SUFFIX_TABLE, RAW_COLUMNS
+from percurso.sources.delivery import parse_records
 from tests.conftest import data_dir
 
 
@@ -102,3 +105,36 @@ def test_overwrite_replaces_fed_tables_only(spark, workdir):
             assert got[table] == (sum(fed), True)
         else:
             assert got[table] == (spark.read.parquet(f"{root}/{table}.parquet").count(), False)
+
+
+FIELD = st.one_of(st.sampled_from(["", "NA", "null", " x ", "a;b", 'di"z', "linha\nquebrada", "Ação", "1,50"]),
+                  st.text(alphabet="abcÁé;\" \n0,", max_size=6))
+RECORDS = st.lists(st.lists(FIELD, min_size=1, max_size=10), min_size=1, max_size=12)
+
+
+@settings(max_examples=10, deadline=None)
+@given(RECORDS, st.booleans())
+def test_parser_matches_python_csv_on_generated_files(spark, records, long_row):
+    # Made-up leg records written the way the exports are: ';', minimal quoting, CRLF.
+    header = list(RAW_COLUMNS["raw_trecho"])
+    rows = [r[:len(header)] for r in records]
+    if long_row:
+        rows.append(["extra"] * (len(header) + 1))
+    buffer = io.StringIO()
+    csv.writer(buffer, delimiter=";", quotechar='"', lineterminator="\r\n").writerows([header] + rows)
+    text = buffer.getvalue()
+    lines = text.split("\r\n")[:-1]
+    arquivo = "gerado_001/2025_Trecho.csv"
+    table = spark.createDataFrame(
+        [(i, arquivo, i, line.encode("latin-1")) for i, line in enumerate(lines, start=1)],
+        "ordem long, arquivo string, linha long, texto binary")
+    got = sorted(tuple(r) for r in parse_records(table, "raw_trecho").drop("tabela", "_seq").collect())
+    parsed = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"') if r][1:]
+    if long_row:
+        assert got == []
+        return
+    expected = []
+    for i, r in enumerate(parsed, start=1):
+        padded = r + [None] * (len(header) - len(r))
+        expected.append((arquivo, i, *[None if v is None or v in NULL_TOKENS else v for v in padded]))
+    assert got == sorted(expected)
