@@ -167,3 +167,15 @@ def test_salted_join_equals_plain_join(spark, keys, small_keys, how):
     salted = salted_join(big, small, "k", how=how, spread=["o"], share_per_task=0.05)
     plain = big.join(small, "k", how)
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=200), st.booleans(),
+       st.lists(st.integers(min_value=-60, max_value=60), max_size=6))
+def test_exact_rank_equals_python_rank(spark, values, descending, cuts):
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "m int, id int")
+    bounds = sorted({float(-c if descending else c) for c in cuts})
+    ranked = exact_rank(df, ["m"], descending=descending, materialize=False, bounds=bounds)
+    got = {r.id: r.posicao for r in ranked.collect()}
+    expected = {i: 1 + sum(1 for w in values if (w > v if descending else w < v)) for i, v in enumerate(values)}
+    assert got == expected
