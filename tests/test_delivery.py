@@ -76,8 +76,9 @@ def test_headers_clean_and_fold_to_raw_columns(spark):
         assert [c for _, c in sorted(cols)] == list(RAW_COLUMNS[table])
 
 
-def test_ingest_reports_each_file_and_reruns_load_nothing_twice(spark, workdir):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_ingest_reports_each_file_and_reruns_load_nothing_twice(spark, workdir, sf):
+    root = data_dir(sf)
     _, status = brute_force(root)
     first = {r.arquivo: (r.tabela, r.linhas, r.ok) for r in jobs.ingest_delivery(spark, root, workdir).collect()}
     assert first == status
@@ -95,8 +96,9 @@ def test_ingest_reports_each_file_and_reruns_load_nothing_twice(spark, workdir):
         assert df.filter(df.arquivo.startswith("remessa")).filter(df.ordem_carga <= old_max).count() == 0
 
 
-def test_overwrite_replaces_fed_tables_only(spark, workdir):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_overwrite_replaces_fed_tables_only(spark, workdir, sf):
+    root = data_dir(sf)
     _, status = brute_force(root)
     got = {r.tabela: (r.linhas, r.substituida) for r in jobs.ingest_delivery_overwrite(spark, root, workdir).collect()}
     for table in RAW_COLUMNS:
