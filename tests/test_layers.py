@@ -57,7 +57,9 @@ def test_trips_by_year_prunes_partitions(spark, workdir, root):
     assert one_year.count() == counts[2025]
 
 
-def test_merge_equals_batch_and_reapplies_nothing(spark, workdir, root):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_merge_equals_batch_and_reapplies_nothing(spark, workdir, sf):
+    root = data_dir(sf)
     merged = {tuple(r) for r in jobs.silver_trips_merge(spark, root, workdir).collect()}
     batch = {tuple(r) for r in jobs.silver_trips(spark, root).collect()}
     assert merged == batch
@@ -114,7 +116,9 @@ def test_child_cleaning_leaves_out_absent_optional_columns(spark):
     assert [tuple(r) for r in rows] == [(7, __import__("decimal").Decimal("10.00"))]
 
 
-def test_raw_to_gold_equals_gold_queries_over_loaded_raw(spark, workdir, root):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_raw_to_gold_equals_gold_queries_over_loaded_raw(spark, workdir, sf):
+    root = data_dir(sf)
     from percurso.plans import gold
     long_form = {(r.tabela, r.posicao): (r.chave, r.valor) for r in jobs.raw_to_gold_run(spark, root, workdir).collect()}
     store = TableStore(spark, workdir)
