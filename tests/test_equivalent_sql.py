@@ -3,7 +3,7 @@
 import pytest
 
 from percurso import jobs
-from percurso.plans import analytics_sql, gold_sql, matching_sql, quality_sql, silver_sql
+from percurso.plans import analytics_sql, approx_sql, gold_sql, matching_sql, quality_sql, silver_sql
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -40,6 +40,7 @@ CASES = {
     "ignored_trip_corrections": analytics_sql.IGNORED_TRIP_CORRECTIONS_SQL,
     "raw_load_audit": analytics_sql.RAW_LOAD_AUDIT_SQL,
     "agency_name_matching": matching_sql.NAME_MATCHES_SQL,
+    "approx_top_destinations": approx_sql.TOP_DESTINATIONS_SQL,
 }
 
 ORDERED = {"gold_top5_agencies", "gold_top3_destinations", "gold_top5_agencies_folded", "leg_key_skew_profile"}
