@@ -1,4 +1,4 @@
-"""Small literal DataFrames, planned in the JVM from one SQL statement."""
+"""Small literal DataFrames, and intermediate tables kept in the shared folder."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from percurso.config import scratch_root
+
 
 def sql_literal(v) -> str:
     """A Spark SQL literal for a Python value."""
@@ -46,3 +48,14 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
         return spark.sql(f"SELECT {casts} FROM VALUES ({nulls}) AS t({', '.join(names)}) WHERE FALSE")
     values = ", ".join("(" + ", ".join(sql_literal(v) for v in r) + ")" for r in rows)
     return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Later steps start from files that outlive any executor, and a table that several steps read
+    is computed once.
+    """
+    path = scratch_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

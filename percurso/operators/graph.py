@@ -5,44 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from percurso.config import checkpoint_dir
+from percurso.frames import stored
 from percurso.operators.ranking import exact_rank
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, *, max_rounds: int = 200,
-                         checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Label every vertex (``v``, a long) with the smallest vertex of its component.
 
-    ``edges`` has long columns ``src`` and ``dst``; isolated vertices are their own
-    component. Each round every vertex takes the smallest label among itself and its
-    neighbours, then jumps to the label of its label, which roughly halves the distance to
-    the component minimum per round. Labels only ever decrease, so the round in which
-    their sum stops changing is the last. Every round is a distributed join and aggregate;
-    labels are checkpointed to the shared checkpoint folder every few rounds so lineage
-    stays short and a lost executor recomputes little.
+    ``edges`` has long columns ``src`` and ``dst``. Vertices are those of the edges and, if given,
+    of ``vertices``; an isolated one is its own component.
+
+    Every round rewrites the links of each vertex twice: its larger neighbours move to the
+    smallest vertex it knows, then so do its smaller ones. Components stay connected and end as
+    stars around their smallest vertex, which no further round changes. Long chains shrink by a
+    factor each round, so rounds grow with the logarithm of a chain's length. A vertex with
+    very many neighbours is reduced by partial aggregates. Each round is stored in the shared
+    checkpoint folder, so a lost executor costs one round at most.
     """
-    checkpoint_dir(edges.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct()).checkpoint(eager=True)
-    labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint(eager=True)
-    total = labels.agg(F.sum("label")).first()[0]
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        best = offered.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
-        up = best.select(F.col("v").alias("label"), F.col("label").alias("_up"))
-        jumped = best.join(up, "label", "left").select("v", F.least("label", F.coalesce("_up", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True) if round_no % checkpoint_every == 0 else jumped.persist()
-        new_total = jumped.agg(F.sum("label")).first()[0]
-        if cached is not None:
-            cached.unpersist()
-        cached = jumped if round_no % checkpoint_every else None
-        labels = jumped
-        if new_total == total:
-            return labels
-        total = new_total
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    high, low = F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("label")
+    links = stored(edges.filter(F.col("src") != F.col("dst")).select(high, low).distinct(), "links")
+    seen = None
+    while (state := links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "label").cast("decimal(38,0)"))).first()) != seen:
+        seen = state
+        both = links.unionByName(links.select(F.col("label").alias("v"), F.col("v").alias("label")))
+        nearest = both.groupBy("v").agg(F.min("label").alias("low"))
+        up = (links.select(F.col("label").alias("v"), F.col("v").alias("high")).join(nearest, "v")
+              .select(F.col("high").alias("v"), F.least("low", "v").alias("label"))
+              .unionByName(nearest.filter("low < v").select("v", F.col("low").alias("label"))).distinct())
+        root = up.groupBy("v").agg(F.min("label").alias("root"))
+        down = (up.join(root, "v").filter("label > root").select(F.col("label").alias("v"), F.col("root").alias("label"))
+                .unionByName(root.select("v", F.col("root").alias("label"))).distinct())
+        links = stored(down, "links")
+    labels = links.unionByName(links.select(F.col("label").alias("v"), "label"))
+    if vertices is not None:
+        labels = labels.unionByName(vertices.select("v", F.col("v").alias("label")))
+    return labels.groupBy("v").agg(F.min("label").alias("label"))
 
 
 def city_components(legs: DataFrame) -> DataFrame:
@@ -55,8 +52,8 @@ def city_components(legs: DataFrame) -> DataFrame:
     """
     cities = (legs.select(F.col("origem").alias("cidade")).unionByName(legs.select(F.col("destino").alias("cidade")))
               .filter(F.col("cidade").isNotNull()).distinct())
-    ids = exact_rank(cities.withColumn("_h", F.xxhash64("cidade")), ["_h", "cidade"], descending=False,
-                     out="v", out_type="bigint").select("cidade", "v").checkpoint(eager=True)
+    ids = stored(exact_rank(cities.withColumn("_h", F.xxhash64("cidade")), ["_h", "cidade"], descending=False,
+                     out="v", out_type="bigint").select("cidade", "v"), "cities")
     links = legs.filter(F.col("origem").isNotNull() & F.col("destino").isNotNull()).select("origem", "destino").distinct()
     edges = (links.join(ids.select(F.col("cidade").alias("origem"), F.col("v").alias("src")), "origem")
              .join(ids.select(F.col("cidade").alias("destino"), F.col("v").alias("dst")), "destino")
