@@ -78,15 +78,11 @@ def with_next(df: DataFrame, id_col: str, columns: dict[str, str]) -> DataFrame:
     known = F.array(*map(F.lit, tops)) if tops else F.array().cast("array<bigint>")
     own = F.size(F.filter(known, lambda top: top < F.col(id_col)))
     above = (own + 1) % max(1, len(tops))
-    homes = F.when(F.array_contains(known, F.col(id_col)), F.array(
-        F.struct(own.alias("range"), F.lit(False).alias("guest")),
-        F.struct(above.alias("range"), F.lit(True).alias("guest")))).otherwise(
-        F.array(F.struct(own.alias("range"), F.lit(False).alias("guest"))))
-    placed = df.withColumn("_home", F.explode(homes))
-    order = Window.partitionBy("_home.range").orderBy("_home.guest", F.desc(id_col), *columns)
-    for name, following in columns.items():
-        placed = placed.withColumn(following, F.lead(name).over(order))
-    return placed.filter(~F.col("_home.guest")).drop("_home")
+    homes = F.when(F.array_contains(known, F.col(id_col)), F.array(own, above)).otherwise(F.array(own))
+    placed = df.select("*", F.posexplode(homes).alias("_guest", "_range"))
+    order = Window.partitionBy("_range").orderBy("_guest", F.desc(id_col), *columns)
+    following = [F.lead(name).over(order).alias(out) for name, out in columns.items()]
+    return placed.select("*", *following).filter("_guest = 0").drop("_guest", "_range")
 
 
 def compare_with_edits(docs: DataFrame, *, k: int = K) -> DataFrame:
