@@ -68,18 +68,3 @@ def scratch_root(spark: SparkSession, label: str = "run") -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-
-def estimated_bytes(df) -> int:
-    """Catalyst's size estimate of ``df`` (an upper bound from file sizes; no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def skew_threshold_bytes(spark: SparkSession) -> int:
-    """Partition size above which adaptive execution treats a partition as skewed."""
-    value = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    text = value.strip().lower()
-    digits = "".join(ch for ch in text if ch.isdigit())
-    unit = text[len(digits):] or "b"
-    return int(digits) * units.get(unit, 1)

@@ -48,8 +48,15 @@ def output_store(spark: SparkSession, out: str | None, label: str) -> TableStore
 
 
 # -- silver ------------------------------------------------------------------------------
-def silver_trips(spark: SparkSession, root: str) -> DataFrame:
-    return _trips(spark, root)
+def _replace_silver(spark: SparkSession, table: str, df: DataFrame, out: str | None) -> DataFrame:
+    """Replace one silver table whole and return its stored rows."""
+    store = output_store(spark, out, "silver")
+    store.replace(table, df)
+    return store.read(table)
+
+
+def silver_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _replace_silver(spark, "silver_viagem", _trips(spark, root), out)
 
 
 def silver_trips_thousands(spark: SparkSession, root: str) -> DataFrame:
@@ -58,16 +65,16 @@ def silver_trips_thousands(spark: SparkSession, root: str) -> DataFrame:
         "valor_total")
 
 
-def silver_payments(spark: SparkSession, root: str) -> DataFrame:
-    return _payments(spark, root)
+def silver_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _replace_silver(spark, "silver_pagamento", _payments(spark, root), out)
 
 
-def silver_legs(spark: SparkSession, root: str) -> DataFrame:
-    return _legs(spark, root)
+def silver_legs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _replace_silver(spark, "silver_trecho", _legs(spark, root), out)
 
 
-def silver_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return _tickets(spark, root)
+def silver_tickets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _replace_silver(spark, "silver_passagem", _tickets(spark, root), out)
 
 
 # -- gold --------------------------------------------------------------------------------
@@ -352,13 +359,14 @@ def silver_jdbc_export(spark: SparkSession, root: str, url: str | None = None,
     return jdbc.round_trip(tables, url, properties or {})
 
 
-def silver_insert_select(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Example statement: insert the 2025 trips of the silver layer into their own table."""
+def silver_insert_select(spark: SparkSession, root: str, out: str | None = None, *,
+                         target: str = "silver_viagem_2025",
+                         sql: str = "SELECT * FROM silver_viagem WHERE year(data_inicio) = 2025") -> DataFrame:
+    """Insert the rows of a query over the silver layer into ``target``; by default the trips of 2025."""
     store = layer_store(spark, root, out, "statement")
     refresh.silver_refresh(store)
-    statements.insert_select(store, "silver_viagem_2025",
-                             "SELECT * FROM silver_viagem WHERE year(data_inicio) = 2025")
-    return store.read("silver_viagem_2025")
+    statements.insert_select(store, target, sql)
+    return store.read(target)
 
 
 def trip_cost_outliers(spark: SparkSession, root: str) -> DataFrame:

@@ -9,30 +9,20 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from percurso.config import checkpoint_dir, estimated_bytes, shuffle_partitions, skew_threshold_bytes
-
-
-# A range smaller than this is ranked in a single task; larger inputs get more ranges.
-MIN_ROWS_PER_RANGE = 200_000
+from percurso.config import shuffle_partitions
+from percurso.frames import stored
 
 
 def _range_bounds(df: DataFrame, key: str, ranges: int) -> list[float]:
     """Bounds that cut ``key`` into about equal-sized ranges, from one aggregate pass."""
     probs = [i / ranges for i in range(1, ranges)] or [0.5]
-    stats = df.agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx(key, probs, 10 * ranges).alias("q")).first()
-    wanted = min(ranges, max(1, math.ceil((stats["n"] or 0) / MIN_ROWS_PER_RANGE)))
-    if wanted <= 1 or not stats["q"]:
-        return []
-    q = stats["q"]
-    picked = [q[min(len(q) - 1, round(j * ranges / wanted) - 1)] for j in range(1, wanted)]
-    return sorted({b for b in picked if b is not None and not math.isnan(b) and not math.isinf(b)})
+    quantiles = df.agg(F.percentile_approx(key, probs, 10 * ranges).alias("q")).first()["q"] or []
+    return sorted({b for b in quantiles if b is not None and math.isfinite(b)})
 
 
 def exact_rank(df: DataFrame, order: Sequence[str], *, descending: bool = True,
                out: str = "posicao", out_type: str = "int", materialize: bool = True,
-               buckets: int | None = None, bounds: list[float] | None = None,
-               single_range_below: int | None = None) -> DataFrame:
+               buckets: int | None = None, bounds: list[float] | None = None) -> DataFrame:
     """Add ``out`` = 1 + number of rows that sort strictly before the row.
 
     Rows are ordered by the numeric column ``order[0]`` (descending by default), then by
@@ -43,20 +33,13 @@ def exact_rank(df: DataFrame, order: Sequence[str], *, descending: bool = True,
     ``Bucketizer``), each range is ranked in its own window partition, and each row adds
     the row count of all earlier ranges, a table of one row per range. So the work spreads
     over up to one task per shuffle partition, and equal values always share a range.
-    Inputs under ``MIN_ROWS_PER_RANGE`` rows use a single range, and so does an input
-    whose plan is estimated (from file sizes, no job) to read less than
-    ``single_range_below`` bytes, by default the adaptive skewed-partition threshold: one
-    task can take it, and the bounds pass is skipped. A caller that already knows how the
-    order key is spread can pass ``bounds``. With ``materialize``, a larger input is
-    checkpointed first, so the bounds pass and the ranking read it once.
+    A caller that already knows how the order key is spread can pass ``bounds``. With
+    ``materialize``, the input is stored first, so the bounds pass and the ranking compute it
+    once.
     """
     spark = df.sparkSession
-    small = skew_threshold_bytes(spark) if single_range_below is None else single_range_below
-    if bounds is None and estimated_bytes(df) < small:
-        bounds = []
     if materialize and bounds is None:
-        checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
+        df = stored(df, "to-rank")
     n = buckets or shuffle_partitions(spark)
     measure = F.col(order[0]).cast("double")
     sort_key = -measure if descending else measure

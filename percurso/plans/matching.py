@@ -13,10 +13,13 @@ CONNECTIVES = ("a", "as", "o", "os", "da", "das", "de", "do", "dos", "e")
 
 
 def name_key(c) -> F.Column:
-    """Spelling-insensitive key: no case or accents, punctuation as space, no connectives."""
+    """Spelling-insensitive key: no case or accents, punctuation as space, no connectives.
+
+    A name that this leaves empty (a connective alone, or another script) is its own key.
+    """
     words = F.split(F.trim(F.regexp_replace(fold_accents(c), "[^a-z0-9]+", " ")), " ")
     kept = F.filter(words, lambda w: (w != "") & ~w.isin(*CONNECTIVES))
-    return F.array_join(kept, " ")
+    return F.when(F.size(kept) > 0, F.array_join(kept, " ")).otherwise(F.lower(F.trim(c)))
 
 
 def _canonical(variants: DataFrame, group: str) -> DataFrame:

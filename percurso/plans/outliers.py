@@ -11,6 +11,8 @@ from percurso.functions.keys import coerce_key
 FLAG_SCORE = 3.5
 MAD_SCALE = 1.4826
 QUANTILE_ACCURACY = 10_000
+# Spread of log cost assumed at least, so that peers of equal cost don't hide an unusual trip.
+LEAST_SPREAD = 0.05
 
 
 def duration_band(days) -> F.Column:
@@ -45,8 +47,8 @@ def trip_cost_outliers(trips: DataFrame, legs: DataFrame) -> DataFrame:
     mads = with_med.groupBy(*peers).agg(
         F.percentile_approx(F.abs(F.col("_x") - F.col("_med")), 0.5, QUANTILE_ACCURACY).alias("_mad"))
     out = with_med.join(mads, peers)
-    spread = F.col("_mad") * F.lit(MAD_SCALE)
-    score = F.when(spread > 0, (F.col("_x") - F.col("_med")) / spread).otherwise(F.lit(0.0))
+    spread = F.greatest(F.col("_mad") * F.lit(MAD_SCALE), F.lit(LEAST_SPREAD))
+    score = (F.col("_x") - F.col("_med")) / spread
     return out.select(
         "id_viagem", "nome_orgao_superior", "duracao_dias", "trechos", "valor_total", "faixa_duracao",
         "faixa_trechos", "pares", F.expm1("_med").alias("custo_mediano_pares"), score.alias("pontuacao"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from percurso.frames import literal_frame
 from percurso.functions.text import clean_header, fold_name, resolve_null_tokens
 from percurso.config import shuffle_partitions
-from percurso.operators.ranking import MIN_ROWS_PER_RANGE, exact_rank
+from percurso.operators.ranking import exact_rank
 from percurso.schemas import FILE_SUFFIX_TABLE, RAW_COLUMNS
 
 ENCODING = "ISO-8859-1"
@@ -108,10 +108,10 @@ def file_facts(lines: DataFrame) -> list[FileFacts]:
     return sorted(out, key=lambda f: f.first_order)
 
 
-def _record_bounds(files: list[FileFacts], ranges: int, per_range: int) -> list[float]:
+def _record_bounds(files: list[FileFacts], ranges: int) -> list[float]:
     """Range bounds on the (file, line) order key, from the known record counts."""
     total = sum(f.records for f in files)
-    wanted = min(ranges, max(1, -(-total // per_range)))
+    wanted = min(ranges, total)
     if wanted <= 1:
         return []
     step = total / wanted
@@ -164,7 +164,7 @@ def parse_records(lines: DataFrame, tables: str | list[str], facts: list[FileFac
             .select("arquivo", "linha", "_text")
             .join(F.broadcast(layout), "arquivo"))
     data = data.withColumn("_order", F.col("_file").cast("bigint") * F.lit(1 << 32) + F.col("linha"))
-    bounds = _record_bounds(mine, shuffle_partitions(spark), MIN_ROWS_PER_RANGE)
+    bounds = _record_bounds(mine, shuffle_partitions(spark))
     ranked = exact_rank(data, ["_order"], descending=False, out="_seq", out_type="bigint",
                         materialize=False, bounds=bounds)
     parsed = ranked.withColumn("_rec", F.from_csv(F.col("_text"), schema, CSV_OPTIONS))

@@ -15,8 +15,9 @@ TRIP_STREAM_COLUMNS = ("ordem_carga", "id_viagem", "nome_orgao_superior", "data_
                        "duracao_dias", "valor_total")
 
 
-def _marker(query: str, batch_id: int) -> str:
-    return f"{query}:{batch_id}"
+def _marker(query: str, checkpoint: str, batch_id: int) -> str:
+    """Names a batch of one stream; a stream is known by its checkpoint, where its batches are numbered."""
+    return f"{query}@{checkpoint.rstrip('/')}:{batch_id}"
 
 
 def new_trips_of_batch(store: TableStore, batch: DataFrame, table: str, marker: str) -> DataFrame:
@@ -46,7 +47,7 @@ def start_silver_trips_stream(spark: SparkSession, landing: str, store: TableSto
     applied at most once per batch.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marker = _marker(query, batch_id)
+        marker = _marker(query, checkpoint, batch_id)
         emitted = new_trips_of_batch(store, batch, table, marker)
         if totals is None:
             return
@@ -122,7 +123,7 @@ def start_delivery_ingest_stream(spark: SparkSession, landing: str, store: Table
     the files' outcomes; failed files are reported and the stream goes on.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marker = _marker(query, batch_id)
+        marker = _marker(query, checkpoint, batch_id)
         if store.exists(status_table) and marker in store.committed_sources(status_table):
             return
         lines = batch.persist()

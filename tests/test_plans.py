@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from percurso import jobs
-from percurso.operators.ranking import MIN_ROWS_PER_RANGE, exact_rank
+from percurso.operators.ranking import exact_rank
+from percurso.plans import silver
+from percurso.sources.raw import read_table
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -24,23 +26,23 @@ def test_no_python_in_plan(spark, name):
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
-    df = jobs.silver_legs(spark, data_dir("sf0.01")).select("id_viagem", "meio_transporte")
+    df = silver.silver_legs(read_table(spark, data_dir("sf0.01"), "raw_trecho")).select("id_viagem", "meio_transporte")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(identificador_do_processo_de_viagem)]" in plan
     assert "origem_cidade" not in plan and "numero_diarias" not in plan
 
 
 def test_dedup_trims_before_the_shuffle(spark):
-    plan = _plan(jobs.silver_trips(spark, data_dir("sf0.01")))
+    plan = _plan(silver.silver_trips(read_table(spark, data_dir("sf0.01"), "raw_viagem")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_large_rank_spreads_rows_over_ranges(spark):
-    df = spark.range(0, 3 * MIN_ROWS_PER_RANGE, numPartitions=8).select((F.col("id") % 50_000).alias("m"), "id")
-    ranked = exact_rank(df, ["m"], materialize=False, single_range_below=0)
+    df = spark.range(0, 3 * 50_000, numPartitions=8).select((F.col("id") % 50_000).alias("m"), "id")
+    ranked = exact_rank(df, ["m"], materialize=False)
     plan = _plan(ranked)
     assert "hashpartitioning(_rank_bucket" in plan
-    rows = 3 * MIN_ROWS_PER_RANGE
+    rows = 3 * 50_000
     per_value = rows // 50_000
     top = ranked.orderBy("posicao").first()
     assert top.m == 49_999 and top.posicao == 1
