@@ -242,7 +242,7 @@ def declared_write_gate(spark: SparkSession, root: str, out: str | None = None)
 
 
 def silver_declared_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return layers.build_declared(_raws(spark, root), output_store(spark, out, "declared"))
+    return layers.build_declared(_raws(spark, root), output_store(spark, out, "declared"), check_types=True)
 
 
 def create_layer_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -276,7 +276,7 @@ def clean_delivery_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _parse(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return delivery.parse_records(_delivery(spark, root), table).drop("tabela", "_seq")
+    return delivery.parse_records(_delivery(spark, root), table)
 
 
 def parse_delivery_trips(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from percurso.frames import literal_frame
 from percurso.plans.layers import raw_schema
 from percurso.schemas import RAW_COLUMNS, RAW_TABLES
-from percurso.sources.delivery import FileFacts, file_facts, parse_records_with_file_index
+from percurso.sources.delivery import FileFacts, file_facts, load_ordinals, records_to_load
 from percurso.sources.store import TableStore
 
 STATUS_SCHEMA = "arquivo string, tabela string, linhas bigint, ok boolean"
@@ -50,35 +50,17 @@ def table_high_marks(store: TableStore, tables: list[str]) -> dict[str, tuple[in
     return marks
 
 
-def _with_load_columns(records: DataFrame, bases: dict[str, int], loaded_at: dt.datetime) -> DataFrame:
-    base = F.lit(0).cast("bigint")
-    for t, b in bases.items():
-        base = F.when(F.col("tabela") == t, F.lit(b).cast("bigint")).otherwise(base)
-    return records.withColumns({
-        "ordem_carga": base + F.col("_seq"),
-        "carga_ts": F.lit(loaded_at).cast("timestamp"),
-    })
-
-
-def stage_delivery(store: TableStore, lines: DataFrame, files: list[FileFacts], facts: list[FileFacts],
-                   bases: dict[str, int], loaded_at: dt.datetime) -> dict[str, str]:
+def stage_delivery(store: TableStore, lines: DataFrame, files: list[FileFacts], bases: dict[str, int],
+                   loaded_at: dt.datetime) -> dict[str, str]:
     """Write the records of ``files`` once; returns the staged folder of each file."""
     if not files:
         return {}
-    tables = sorted({f.tabela for f in files})
-    chosen = {f.arquivo for f in files}
-    skip = {f.arquivo for f in facts if f.arquivo not in chosen}
-    records = parse_records_with_file_index(lines, tables, facts, skip=skip)
-    index = {f.arquivo: i for i, f in enumerate(f for f in facts if f.arquivo in chosen)}
-    columns = []
-    for t in tables:
-        columns += [c for c in RAW_COLUMNS[t] if c not in columns]
-    staged = (_with_load_columns(records, bases, loaded_at)
-              .select("ordem_carga", "arquivo", "carga_ts", *columns,
-                      F.col("tabela").alias("_table"), "_file"))
+    staged = (records_to_load(lines, files, bases)
+              .withColumn("carga_ts", F.lit(loaded_at).cast("timestamp"))
+              .withColumnRenamed("tabela", "_table"))
     folder = f"{store.root}/_staging/{uuid.uuid4().hex}"
     staged.write.mode("errorifexists").partitionBy("_table", "_file").parquet(folder)
-    return {f.arquivo: f"{folder}/_table={f.tabela}/_file={index[f.arquivo]}" for f in files}
+    return {f.arquivo: f"{folder}/_table={f.tabela}/_file={i}" for i, f in enumerate(files)}
 
 
 def ingest_delivery(store: TableStore, lines: DataFrame, *, max_files: int | None = None,
@@ -100,12 +82,11 @@ def ingest_delivery(store: TableStore, lines: DataFrame, *, max_files: int | Non
     now = loaded_at or dt.datetime.now(dt.timezone.utc)
     latest = max([now] + [m[1] for m in marks.values() if m[1] is not None])
     bases = {t: marks[t][0] for t in tables}
-    staged = stage_delivery(store, lines, pending, facts, bases, latest)
-    offsets = _record_offsets(pending)
-    for f in pending:
+    staged = stage_delivery(store, lines, pending, bases, latest)
+    for f, before in zip(pending, load_ordinals(pending, bases)):
         store.commit_paths(f.tabela, [staged[f.arquivo]], mode="append", schema=raw_schema(f.tabela),
                            rows=f.records, sources=[f.arquivo],
-                           max_ordem=bases[f.tabela] + offsets[f.arquivo] + f.records,
+                           max_ordem=before + f.last_line,
                            max_carga_ts=latest.isoformat())
     committed = {t: _committed_rows(store, t) for t in RAW_TABLES if store.exists(t)}
     rows = []
@@ -117,15 +98,6 @@ def ingest_delivery(store: TableStore, lines: DataFrame, *, max_files: int | Non
     return literal_frame(spark, rows, STATUS_SCHEMA)
 
 
-def _record_offsets(files: list[FileFacts]) -> dict[str, int]:
-    """Records before each file in the whole parsed batch (all tables, delivery order)."""
-    out, seen = {}, 0
-    for f in files:
-        out[f.arquivo] = seen
-        seen += f.records
-    return out
-
-
 def _committed_rows(store: TableStore, table: str) -> dict[str, int]:
     return {s: e.get("rows") or 0 for e in store.live_commits(table) for s in e.get("sources", [])}
 
@@ -143,8 +115,7 @@ def ingest_delivery_overwrite(store: TableStore, lines: DataFrame, *,
     valid = [f for f in facts if f.ok]
     now = loaded_at or dt.datetime.now(dt.timezone.utc)
     tables = sorted({f.tabela for f in valid})
-    staged = stage_delivery(store, lines, valid, facts, {t: 0 for t in tables}, now)
-    offsets = _record_offsets(valid)
+    staged = stage_delivery(store, lines, valid, {t: 0 for t in tables}, now)
     rows = []
     for t in RAW_TABLES:
         mine = [f for f in valid if f.tabela == t]
@@ -152,7 +123,7 @@ def ingest_delivery_overwrite(store: TableStore, lines: DataFrame, *,
             total = sum(f.records for f in mine)
             store.commit_paths(t, [staged[f.arquivo] for f in mine], mode="replace", schema=raw_schema(t),
                                rows=total, sources=[f.arquivo for f in mine],
-                               max_ordem=max(offsets[f.arquivo] + f.records for f in mine),
+                               max_ordem=sum(f.last_line for f in mine),
                                max_carga_ts=now.isoformat())
             rows.append((t, total, True))
         elif store.exists(t):

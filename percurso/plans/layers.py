@@ -49,7 +49,10 @@ def _spark_type(kind: str):
 
 def declared_schema(table: str) -> StructType:
     """Spark schema of a declared silver table."""
-    return StructType([StructField(c, _spark_type(k)) for c, k in DECLARED_SILVER[table]])
+    fields = [StructField(c, _spark_type(k)) for c, k in DECLARED_SILVER[table]]
+    if table in DECLARED_SOURCES:
+        fields[0] = StructField(fields[0].name, LongType())  # a surrogate id, which can outgrow an int
+    return StructType(fields)
 
 
 def raw_schema(table: str) -> StructType:
@@ -113,14 +116,19 @@ def declared_tables(raws: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def build_declared(raws: dict[str, DataFrame], store: TableStore,
+def build_declared(raws: dict[str, DataFrame], store: TableStore, *, check_types: bool = False,
                    share_per_task: float | None = None) -> DataFrame:
     """Write each declared silver table whose raw rows break no rule; report every table.
 
+    With ``check_types``, values that do not fit a column's declared length, precision or
+    type count as well.
+
     Returns one row per raw table: ``tabela``, ``violacoes`` (distinct violating rows),
     ``gravada`` (written), ``linhas`` (rows written, null when refused).
     """
     violations = quality.rule_violations(raws, share_per_task=share_per_task)
+    if check_types:
+        violations = violations.unionByName(quality.check_declared_types(raws).select("tabela", "ordem_carga", "regra"))
     report = quality.write_gate_report(raws, violations).collect()
     tables = declared_tables(raws)
     spark = next(iter(raws.values())).sparkSession

@@ -83,6 +83,7 @@ class FileFacts:
     columns: list[str] = field(default_factory=list)
     records: int = 0
     max_fields: int = 0
+    last_line: int = 0
 
     @property
     def ok(self) -> bool:
@@ -97,13 +98,14 @@ def file_facts(lines: DataFrame) -> list[FileFacts]:
         F.min("ordem").alias("first_order"),
         F.count_if(is_record).alias("records"),
         F.max(F.when(is_record, field_count(F.col("_text")))).alias("max_fields"),
+        F.max(F.when(is_record, F.col("linha"))).alias("last_line"),
         F.max(F.when(F.col("linha") == 1, F.col("_text"))).alias("_header"))
     named = per_file.select(
-        "arquivo", "first_order", "records", "max_fields",
+        "arquivo", "first_order", "records", "max_fields", "last_line",
         F.transform(F.split("_header", ";", -1), lambda x: fold_name(clean_header(x))).alias("cols"))
     out = [FileFacts(arquivo=r["arquivo"], tabela=target_table(r["arquivo"]), first_order=int(r["first_order"]),
                      columns=list(r["cols"] or []), records=int(r["records"] or 0),
-                     max_fields=int(r["max_fields"] or 0))
+                     max_fields=int(r["max_fields"] or 0), last_line=int(r["last_line"] or 0))
            for r in named.collect()]
     return sorted(out, key=lambda f: f.first_order)
 
@@ -133,54 +135,71 @@ def union_columns(tables: list[str]) -> list[str]:
     return out
 
 
-def parse_records(lines: DataFrame, tables: str | list[str], facts: list[FileFacts] | None = None,
-                  *, skip: set[str] = frozenset()) -> DataFrame:
-    """Records of the valid files feeding ``tables``, as text columns named after the raw tables.
-
-    Columns: ``tabela``, ``arquivo``, ``registro`` (1-based record number in its file,
-    blank lines not counted), ``_seq`` (position of the record among all parsed records,
-    in delivery file order then record order, from 1), then the raw data columns of the
-    tables (each name once). A header name with no raw column is ignored; a raw column
-    with no header in a file is null. Values are kept as written, except that the null
-    tokens become null. Files in ``skip`` are left out.
-    """
-    tables = [tables] if isinstance(tables, str) else list(tables)
-    spark = lines.sparkSession
-    facts = facts if facts is not None else file_facts(lines)
-    mine = [f for f in facts if f.tabela in tables and f.ok and f.arquivo not in skip]
-    targets = union_columns(tables)
+def record_lines(lines: DataFrame, files: list[FileFacts], targets: list[str], offsets: list[int]) -> DataFrame:
+    """The record lines of ``files``, each with its file's table, number, offset and column positions."""
     layout_rows = []
-    offset = 0
-    for idx, f in enumerate(mine):
+    for idx, (f, offset) in enumerate(zip(files, offsets)):
         own = RAW_COLUMNS[f.tabela]
         positions = [f.columns.index(c) + 1 if c in own and c in f.columns else None for c in targets]
         layout_rows.append((f.arquivo, f.tabela, idx, offset, positions))
-        offset += f.records
-    layout = literal_frame(spark, layout_rows,
+    layout = literal_frame(lines.sparkSession, layout_rows,
                            "arquivo string, tabela string, _file int, _offset bigint, _pos array<int>")
-    width = max([len(f.columns) for f in mine] + [1])
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    data = (decoded(lines.filter((F.col("linha") > 1) & (F.length("texto") > 0)))
+    return (decoded(lines.filter((F.col("linha") > 1) & (F.length("texto") > 0)))
             .select("arquivo", "linha", "_text")
             .join(F.broadcast(layout), "arquivo"))
-    data = data.withColumn("_order", F.col("_file").cast("bigint") * F.lit(1 << 32) + F.col("linha"))
-    bounds = _record_bounds(mine, shuffle_partitions(spark))
-    ranked = exact_rank(data, ["_order"], descending=False, out="_seq", out_type="bigint",
-                        materialize=False, bounds=bounds)
-    parsed = ranked.withColumn("_rec", F.from_csv(F.col("_text"), schema, CSV_OPTIONS))
-    fields = F.array(*[F.col("_rec").getField(f"c{i}") for i in range(width)])
-    parsed = parsed.withColumn("_fields", fields)
-    raw_values = parsed.select(
-        "tabela", "arquivo", (F.col("_seq") - F.col("_offset")).alias("registro"), "_seq",
-        *[F.expr(f"try_element_at(_fields, _pos[{i}])").alias(c) for i, c in enumerate(targets)])
-    return raw_values.select("tabela", "arquivo", "registro", "_seq",
-                             *[resolve_null_tokens(c).alias(c) for c in targets])
-
-
-def parse_records_with_file_index(lines: DataFrame, tables: list[str], facts: list[FileFacts],
-                                  *, skip: set[str] = frozenset()) -> DataFrame:
-    """:func:`parse_records` plus ``_file``, the file's position among the parsed files."""
-    mine = [f for f in facts if f.tabela in tables and f.ok and f.arquivo not in skip]
-    index = literal_frame(lines.sparkSession, [(f.arquivo, i) for i, f in enumerate(mine)],
-                          "arquivo string, _file int")
-    return parse_records(lines, tables, facts, skip=skip).join(F.broadcast(index), "arquivo")
+
+
+def split_records(data: DataFrame, files: list[FileFacts], targets: list[str], keep: dict[str, F.Column]) -> DataFrame:
+    """The columns ``keep``, then every record's values under the names ``targets``, null tokens resolved."""
+    width = max([len(f.columns) for f in files] + [1])
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = data.withColumn("_rec", F.from_csv(F.col("_text"), schema, CSV_OPTIONS))
+    parsed = parsed.withColumn("_fields", F.array(*[F.col("_rec").getField(f"c{i}") for i in range(width)]))
+    values = parsed.select(*[c.alias(name) for name, c in keep.items()],
+                           *[F.expr(f"try_element_at(_fields, _pos[{i}])").alias(c) for i, c in enumerate(targets)])
+    return values.select(*keep, *[resolve_null_tokens(c).alias(c) for c in targets])
+
+
+def parse_records(lines: DataFrame, table: str) -> DataFrame:
+    """Records of the valid files feeding ``table``, as text columns named after the raw table.
+
+    Columns: ``arquivo``, ``registro`` (1-based record number in its file, blank lines not
+    counted), then the raw data columns. A header name with no raw column is ignored; a raw
+    column with no header in a file is null. Values are kept as written, except that the
+    null tokens become null.
+    """
+    files = [f for f in file_facts(lines) if f.tabela == table and f.ok]
+    before = [sum(f.records for f in files[:i]) for i in range(len(files))]
+    targets = union_columns([table])
+    data = record_lines(lines, files, targets, before).withColumn(
+        "_order", F.col("_file").cast("bigint") * F.lit(1 << 32) + F.col("linha"))
+    ranked = exact_rank(data, ["_order"], descending=False, out="_seq", out_type="bigint", materialize=False,
+                        bounds=_record_bounds(files, shuffle_partitions(lines.sparkSession)))
+    return split_records(ranked, files, targets,
+                         {"arquivo": F.col("arquivo"), "registro": F.col("_seq") - F.col("_offset")})
+
+
+def load_ordinals(files: list[FileFacts], bases: dict[str, int]) -> list[int]:
+    """What to add to a record's line number for its load ordinal, for each of ``files`` in load order.
+
+    A table's files follow each other, starting after its largest ordinal so far (``bases``), so
+    the ordinals are the same whether files arrive together or one by one.
+    """
+    following, out = dict(bases), []
+    for f in files:
+        out.append(following[f.tabela])
+        following[f.tabela] += f.last_line
+    return out
+
+
+def records_to_load(lines: DataFrame, files: list[FileFacts], bases: dict[str, int]) -> DataFrame:
+    """All records of ``files`` with ``tabela``, ``_file`` (place in ``files``) and ``ordem_carga``.
+
+    The ordinal comes from the line number, which rises but may leave gaps at headers and blank
+    lines; so each task numbers its own lines and nothing is shuffled.
+    """
+    targets = union_columns(sorted({f.tabela for f in files}))
+    data = record_lines(lines, files, targets, load_ordinals(files, bases))
+    return split_records(data, files, targets, {
+        "tabela": F.col("tabela"), "_file": F.col("_file"), "arquivo": F.col("arquivo"),
+        "ordem_carga": F.col("_offset") + F.col("linha")})

@@ -130,7 +130,7 @@ def test_parser_matches_python_csv_on_generated_files(spark, records, long_row):
     table = spark.createDataFrame(
         [(i, arquivo, i, line.encode("latin-1")) for i, line in enumerate(lines, start=1)],
         "ordem long, arquivo string, linha long, texto binary")
-    got = sorted(tuple(r) for r in parse_records(table, "raw_trecho").drop("tabela", "_seq").collect())
+    got = sorted(tuple(r) for r in parse_records(table, "raw_trecho").collect())
     parsed = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"') if r][1:]
     if long_row:
         assert got == []
@@ -140,3 +140,24 @@ def test_parser_matches_python_csv_on_generated_files(spark, records, long_row):
         padded = r + [None] * (len(header) - len(r))
         expected.append((arquivo, i, *[None if v is None or v in NULL_TOKENS else v for v in padded]))
     assert got == sorted(expected)
+
+
+def test_files_loaded_one_by_one_get_the_same_ordinals(spark, workdir):
+    from percurso.plans.ingest import ingest_delivery
+    from percurso.sources.store import TableStore
+    lines = spark.read.parquet(f"{data_dir('odd')}/csv_entrega.parquet")
+    together, apart = (TableStore(spark, f"{workdir}/{name}") for name in ("together", "apart"))
+    loaded = [r for r in ingest_delivery(together, lines).collect() if r.ok]
+    for _ in loaded:
+        ingest_delivery(apart, lines, max_files=1)
+    for table in {r.tabela for r in loaded}:
+        a, b = (sorted(map(repr, s.read(table).drop("carga_ts").collect())) for s in (together, apart))
+        assert a == b and len(a) == together.read(table).select("ordem_carga").distinct().count()
+
+
+def test_loading_shuffles_no_text(spark):
+    from percurso.sources.delivery import file_facts, records_to_load
+    lines = spark.read.parquet(f"{data_dir('odd')}/csv_entrega.parquet")
+    files = [f for f in file_facts(lines) if f.ok]
+    plan = records_to_load(lines, files, {f.tabela: 0 for f in files})._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan and "Window" not in plan

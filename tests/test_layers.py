@@ -146,3 +146,40 @@ def test_matched_top_agencies_cover_the_folded_groups(spark, root):
     assert len(matched) == 5
     assert matched[0].custo_total >= folded[0].custo_total
     assert all(a.custo_total >= b.custo_total for a, b in zip(matched, matched[1:]))
+
+
+def clean_raw_tables(spark, **changed):
+    """Made-up raw tables of two rows that break no rule; ``changed`` replaces values of the second row."""
+    from percurso.plans.layers import raw_schema
+    from percurso.schemas import KEY, RAW_COLUMNS
+    typed = {"valor": "10,00", "taxa": "1,50", "numero_diarias": "2,0", "periodo_data": "01/02/2025",
+             "origem_data": "01/02/2025", "destino_data": "02/02/2025", "data_da": "03/02/2025"}
+    when = __import__("datetime").datetime(2025, 3, 1)
+    out = {}
+    for table, columns in RAW_COLUMNS.items():
+        rows = []
+        for n in (1, 2):
+            row = {c: next((v for start, v in typed.items() if c.startswith(start)), "x") for c in columns}
+            row |= {KEY: str(n)} | ({"sequencia_trecho": "1"} if table == "raw_trecho" else {})
+            row |= {c: v for c, v in changed.items() if c in columns and n == 2}
+            rows.append((n, "made-up.csv", when, *(row[c] for c in columns)))
+        out[table] = spark.createDataFrame(rows, raw_schema(table))
+    return out
+
+
+def test_declared_tables_are_written_when_clean_and_kept_when_not(spark, workdir):
+    from percurso.plans.layers import build_declared, declared_schema
+    store = TableStore(spark, workdir)
+    report = build_declared(clean_raw_tables(spark), store, check_types=True).collect()
+    assert sorted(tuple(r) for r in report) == [
+        (t, 0, True, 2) for t in ("raw_pagamento", "raw_passagem", "raw_trecho", "raw_viagem")]
+    payments = store.read("silver_pagamento")
+    assert [f.dataType for f in payments.schema][0] == declared_schema("silver_pagamento")[0].dataType
+    assert [(r.id_pagamento, r.id_viagem, str(r.valor)) for r in payments.orderBy("id_pagamento").collect()] == [
+        (1, "1", "10.00"), (2, "2", "10.00")]
+
+    # One payment type is longer than its column, which only the type check sees.
+    too_long = clean_raw_tables(spark, tipo_de_pagamento="y" * 51, valor="99,00")
+    report = {r.tabela: (r.violacoes, r.gravada) for r in build_declared(too_long, store, check_types=True).collect()}
+    assert report["raw_pagamento"] == (1, False) and report["raw_trecho"] == (0, True)
+    assert {str(r.valor) for r in store.read("silver_pagamento").collect()} == {"10.00"}
