@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from percurso.operators.dedup import drop_stored_keys
 from percurso.plans import silver
 from percurso.plans.ingest import STATUS_SCHEMA, ingest_delivery
 from percurso.sources.store import TableStore
-from percurso.streaming.sources import delivery_stream, raw_stream, run
+from percurso.streaming.sources import DELIVERY_SCHEMA, landed_folders, raw_stream, run
 
 TRIP_STREAM_COLUMNS = ("ordem_carga", "id_viagem", "nome_orgao_superior", "data_inicio", "data_fim",
                        "duracao_dias", "valor_total")
@@ -119,24 +121,25 @@ def start_delivery_ingest_stream(spark: SparkSession, landing: str, store: Table
                                  available_now: bool = True):
     """Ingest delivery files as they land, each valid file appended to its raw table once.
 
-    Each batch runs the batch ingest (which skips files already committed) and records
-    the files' outcomes; failed files are reported and the stream goes on.
+    A folder in ``landing`` holds whole delivery files, in any number of Parquet parts. When a part
+    turns up, its folder is read whole, so no record is parsed without its header. Each batch
+    runs the batch ingest (which skips files already committed) and records the files' outcomes;
+    failed files are reported and the stream goes on.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         marker = _marker(query, checkpoint, batch_id)
         if store.exists(status_table) and marker in store.committed_sources(status_table):
             return
-        lines = batch.persist()
-        try:
-            status = ingest_delivery(store, lines)
-            if store.exists(status_table):
-                store.append(status_table, status, sources=[marker])
-            else:
-                store.replace(status_table, status, sources=[marker])
-        finally:
-            lines.unpersist()
-
-    writer = (delivery_stream(spark, landing).writeStream.queryName(query)
+        folders = [unquote(r.folder) for r in batch.select("folder").distinct().collect()]
+        if not folders:
+            return
+        status = ingest_delivery(store, spark.read.schema(DELIVERY_SCHEMA).parquet(*folders))
+        if store.exists(status_table):
+            store.append(status_table, status, sources=[marker])
+        else:
+            store.replace(status_table, status, sources=[marker])
+
+    writer = (landed_folders(spark, landing).writeStream.queryName(query)
               .option("checkpointLocation", checkpoint).foreachBatch(apply))
     return run(writer, available_now)
 

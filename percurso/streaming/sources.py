@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from percurso.plans.layers import raw_schema
 
@@ -15,10 +16,10 @@ def raw_stream(spark: SparkSession, landing: str, table: str, files_per_batch: i
             .parquet(landing))
 
 
-def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivery lines arriving as Parquet files (each holding whole delivery files)."""
+def landed_folders(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """The folder (``folder``, as an encoded URI) of each line of the Parquet files arriving in ``landing``."""
     return (spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+            .parquet(landing).select(F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("folder")))
 
 
 def run(writer, available_now: bool = True):

@@ -10,6 +10,7 @@ from percurso.plans.layers import raw_schema
 from percurso.schemas import RAW_COLUMNS
 from percurso.sources.store import TableStore
 from percurso.streaming import jobs as streaming
+from percurso.streaming.sources import DELIVERY_SCHEMA
 
 UTC = dt.timezone.utc
 
@@ -85,3 +86,18 @@ def test_leg_mode_counts_stream(spark, workdir):
     got = {r.meio_transporte: r.quantidade for r in store.read("contagem_meio_transporte").collect()}
     assert got == {"Aéreo": 2, None: 1}
     assert store.read("contagem_meio_transporte").filter(F.col("quantidade") < 0).count() == 0
+
+
+def test_delivery_in_several_parts_is_stored_whole(spark, workdir):
+    # A made-up delivery file of ten payments, written as two Parquet parts of which one has the header.
+    from percurso.schemas import RAW_COLUMNS as columns
+    landing, store = os.path.join(workdir, "landing it"), TableStore(spark, os.path.join(workdir, "store"))
+    name, fields = "remessa/2025_Pagamento.csv", columns["raw_pagamento"]
+    texts = [";".join(fields)] + [";".join([str(n), *["x"] * (len(fields) - 2), "1,00"]) for n in range(10)]
+    lines = [(i, name, i, bytearray(text.encode("latin-1"))) for i, text in enumerate(texts, start=1)]
+    for part in (lines[:6], lines[6:]):
+        (spark.createDataFrame(part, DELIVERY_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(os.path.join(landing, "00000")))
+    streaming.start_delivery_ingest_stream(spark, landing + "/*", store, os.path.join(workdir, "checkpoint")).awaitTermination()
+    assert [tuple(r) for r in streaming.stream_status(store).collect()] == [(name, "raw_pagamento", 10, True)]
+    assert sorted(r.ordem_carga for r in store.read("raw_pagamento").collect()) == list(range(2, 12))
