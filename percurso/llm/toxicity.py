@@ -23,6 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from percurso.frames import stored
 from percurso.llm.labelled import labelled_sample
 from percurso.llm.map_texts import map_texts
 
@@ -106,8 +107,9 @@ def learn_terms(labelled: DataFrame, terms: int = TERMS) -> tuple[dict[str, floa
     beginnings = ", ".join(f"transform(words, w -> left(w, {n}))" for n in BEGINNINGS)
     found = labelled.dropDuplicates(["text"]).select("label", F.array_distinct(F.expr(
         r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("words"))
-    counts = (found.select("label", F.explode(F.expr(f"array_distinct(concat(words, {beginnings}))")).alias("term"))
-              .groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")))
+    counts = stored(found.select("label", F.explode(F.expr(f"array_distinct(concat(words, {beginnings}))")).alias("term"))
+                    .groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")),
+                    "term-counts")
     sums = counts.agg(F.sum("toxic"), F.sum("other")).first()
     toxic, other = (float(n or 0) for n in sums)
     prior = PRIOR * (F.col("toxic") + F.col("other"))
