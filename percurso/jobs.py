@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from percurso.config import scratch_root
 from percurso.operators import graph
-from percurso.plans import (analytics, approx, gold, ingest, layers, matching, outliers, quality, refresh, silver,
-                            statements)
+from percurso.plans import (analytics, approx, csv_load, gold, ingest, layers, matching, outliers, quality, refresh,
+                            silver, statements)
 from percurso.schemas import GOLD_TABLES, RAW_TABLES
 from percurso.sources import delivery, jdbc
 from percurso.sources.raw import read_table
@@ -186,8 +186,6 @@ def raw_load_audit(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-
-
 # -- quality -----------------------------------------------------------------------------
 def _raws(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: _raw(spark, root, t) for t in RAW_TABLES}
@@ -305,6 +303,17 @@ def ingest_delivery_overwrite(spark: SparkSession, root: str, out: str | None =
     return ingest.ingest_delivery_overwrite(store, _delivery(spark, root))
 
 
+def load_csv_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append the CSV files under ``root`` to the raw tables in ``out``; returns the rows added.
+
+    The table ``relatorio_csv`` in ``out`` tells which expected files were loaded, absent or failed.
+    """
+    store = output_store(spark, out, "csv")
+    added, report = csv_load.load_csv_folder(store, root)
+    store.replace("relatorio_csv", report)
+    return added
+
+
 # -- refreshes ---------------------------------------------------------------------------
 def silver_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return refresh.silver_refresh(layer_store(spark, root, out, "silver"))

@@ -3,35 +3,53 @@
 Each file becomes rows of (arquivo, linha, ordem, texto), exactly the shape the delivery
 parser reads, so files on disk and deliveries held as tables share one load path. Records
 end with CRLF; a line break inside a quoted field is a bare LF and stays in its line. A
-file is read whole by one task (as Spark's own multi-line CSV reading does); its lines are
-then spread over the cluster for parsing.
+large file is read by many tasks: each numbers the lines of its own block, and the blocks'
+line counts add up to the line numbers of the file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from percurso.frames import literal_frame
-from percurso.sources.delivery import ENCODING
+from percurso.frames import literal_frame, stored
+
+
+def file_name(path: F.Column, folder: str | None = None) -> F.Column:
+    """``folder/file`` of a path; ``folder`` defaults to the directory that holds the file."""
+    parts = F.split(path, "/")
+    return F.concat_ws("/", F.lit(folder) if folder else F.element_at(parts, -2), F.element_at(parts, -1))
+
+
+def csv_file_names(spark: SparkSession, path: str, *, folder: str | None = None, pattern: str = "*.csv") -> list[str]:
+    """``folder/file`` of every CSV file under ``path``, in code-point order; no content is read."""
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+               .option("recursiveFileLookup", "true").load(path))
+    return sorted(r["arquivo"] for r in listing.select(file_name(F.col("path"), folder).alias("arquivo")).collect())
 
 
 def delivery_lines(spark: SparkSession, path: str, *, folder: str | None = None,
                    pattern: str = "*.csv") -> DataFrame:
-    """Lines of every CSV file under ``path``, bytes kept as written.
+    """Lines of every CSV file under ``path`` and its subfolders, bytes kept as written.
 
     ``arquivo`` is ``<folder>/<file name>``, with ``folder`` defaulting to the name of the
-    directory holding the file. ``ordem`` orders files by path, then lines.
+    directory holding the file. ``ordem`` orders files by ``arquivo``, then lines. An empty file
+    has no lines.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    paths = sorted(r["path"] for r in listing.select("path").collect())
-    order = literal_frame(spark, [(p, i) for i, p in enumerate(paths)], "path string, _file bigint")
-    name = F.element_at(F.split("path", "/"), -1)
-    parent = F.element_at(F.split("path", "/"), -2)
-    body = F.regexp_replace(F.decode(F.col("content"), ENCODING), "\r\n$", "")
-    lines = listing.join(F.broadcast(order), "path").select(
-        "_file", F.concat_ws("/", F.lit(folder) if folder else parent, name).alias("arquivo"),
-        F.posexplode(F.split(body, "\r\n", -1)).alias("_pos", "_line"))
-    return lines.select(
-        (F.col("_file") * F.lit(1 << 32) + F.col("_pos") + 1).alias("ordem"), "arquivo",
-        (F.col("_pos") + 1).cast("bigint").alias("linha"), F.encode(F.col("_line"), ENCODING).alias("texto"))
+    text = (spark.read.option("lineSep", "\r\n").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").text(path))
+    written = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rows = stored(text.select(file_name(written, folder).alias("arquivo"),
+                              F.col("_metadata.file_block_start").alias("_block"),
+                              F.monotonically_increasing_id().alias("_row"),
+                              F.col("value").cast("binary").alias("texto")), "csv-lines")
+    earlier = Window.partitionBy("arquivo").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy("arquivo", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    names = csv_file_names(spark, path, folder=folder, pattern=pattern)
+    order = literal_frame(spark, list(zip(names, range(len(names)))), "arquivo string, _file bigint")
+    # stored, so that its true size decides whether it travels to the lines
+    places = stored(blocks.join(order, "arquivo").drop("_n"), "csv-blocks")
+    line = F.col("_row") - F.col("_first") + F.col("_before") + 1
+    return (rows.join(places, ["arquivo", "_block"])
+            .select((F.col("_file") * F.lit(1 << 32) + line).alias("ordem"), "arquivo", line.alias("linha"), "texto"))
