@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Callable
 from functools import lru_cache
 from heapq import heappop, heappush
+from struct import pack
 
 import numpy as np
 import regex
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from percurso.llm.map_texts import map_texts
 from percurso.llm.tokens import PATTERN
 
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 LEAF = 256
 
 
@@ -33,52 +34,52 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one piece of text."""
-    if piece in ranks:
-        return [ranks[piece]]
+    find = ranks.get
+    if (whole := find(piece)) is not None:
+        return [whole]
     end = len(piece)
-    after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-    pair = [ranks.get(piece[i:i + 2], -1) for i in range(end - 1)] + [-1]
+    after, before = list(range(1, end + 1)), list(range(-1, end))
+    pair = [find(piece[i:i + 2], -1) for i in range(end - 1)] + [-1]
     buckets: dict[int, list[int]] = {}
+    for i, rank in enumerate(pair):
+        if rank in buckets:
+            buckets[rank].append(i)
+        elif rank >= 0:
+            buckets[rank] = [i]
     leaves: dict[int, int] = {}
     top = 0
+    for rank in buckets:
+        leaves[rank // LEAF] = leaves.get(rank // LEAF, 0) | 1 << rank % LEAF
+        top |= 1 << rank // LEAF
 
-    def push(rank: int, at: int) -> None:
-        nonlocal top
-        if rank in buckets:
-            heappush(buckets[rank], at)
-        else:
-            buckets[rank] = [at]
-            leaves[rank // LEAF] = leaves.get(rank // LEAF, 0) | 1 << rank % LEAF
-            top |= 1 << rank // LEAF
-
-    for i in range(end - 1):
-        if pair[i] >= 0:
-            push(pair[i], i)
     while top:
         leaf = (top & -top).bit_length() - 1
-        rank = leaf * LEAF + (leaves[leaf] & -leaves[leaf]).bit_length() - 1
-        i = heappop(buckets[rank])
-        if not buckets[rank]:
+        bits = leaves[leaf]
+        rank = leaf * LEAF + (bits & -bits).bit_length() - 1
+        bucket = buckets[rank]
+        i = heappop(bucket)
+        if not bucket:
             del buckets[rank]
-            leaves[leaf] &= leaves[leaf] - 1
-            if not leaves[leaf]:
+            leaves[leaf] = bits = bits & (bits - 1)
+            if not bits:
                 top &= top - 1
         if pair[i] != rank:
             continue
         gone = after[i]
         after[i] = follows = after[gone]
-        pair[gone] = -1
-        if follows < end:
-            before[follows] = i
-            pair[i] = ranks.get(piece[i:after[follows]], -1)
-            if pair[i] >= 0:
-                push(pair[i], i)
-        else:
-            pair[i] = -1
-        if (left := before[i]) >= 0:
-            pair[left] = ranks.get(piece[left:follows], -1)
-            if pair[left] >= 0:
-                push(pair[left], left)
+        before[follows] = i
+        pair[gone] = pair[i] = -1
+        changed = [(i, after[follows])] if follows < end else []
+        if before[i] >= 0:
+            changed.append((before[i], follows))
+        for at, stop in changed:
+            pair[at] = new = find(piece[at:stop], -1)
+            if new in buckets:
+                heappush(buckets[new], at)
+            elif new >= 0:
+                buckets[new] = [at]
+                leaves[new // LEAF] = leaves.get(new // LEAF, 0) | 1 << new % LEAF
+                top |= 1 << new // LEAF
     ids, i = [], 0
     while i < end:
         ids.append(ranks[piece[i:after[i]]])
@@ -89,7 +90,8 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class BytePairCodec:
     """Encodes texts by a table of ranks and decodes ids back to bytes.
 
-    Pieces repeat, so their ids are remembered, up to a fixed number of pieces.
+    Pieces repeat, so their ids are remembered, up to a fixed number of pieces. When that many are
+    known, only those met since the last such moment stay.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
@@ -97,11 +99,16 @@ class BytePairCodec:
         self.tokens = {i: token for token, i in ranks.items()}
         self.pieces = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, piece: str) -> bytes:
-        if len(self.known) >= REMEMBERED:
+        if 2 * len(self.known) >= REMEMBERED:
+            self.older = dict(self.known)
             self.known.clear()
-        ids = np.array(merge_piece(piece.encode("utf-8", "replace"), self.ranks), dtype="<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            merged = merge_piece(piece.encode("utf-8", "replace"), self.ranks)
+            ids = pack(f"<{len(merged)}I", *merged)
         self.known[piece] = ids
         return ids
 
