@@ -23,7 +23,6 @@ from percurso.operators.joins import salted_join
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEVELS = 4
-MIN_SHARE = 0.05
 MIN_PAGES = 20
 DIFFERENT = 3.0
 SMOOTHING = 10.0
@@ -60,7 +59,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
         share = F.col("all_poor") / F.col("all_labelled")
         spread = F.sqrt(share * (1 - share) * (1 / F.col("labelled") + 1 / others))
         own = (salted_join(branch.filter(F.col("n") >= MIN_PAGES), parent, ["host", "template"], spread=["segment"])
-               .filter((F.col("n") >= MIN_SHARE * F.col("all_n")) & (F.col("labelled") > 0) & (others > 0))
+               .filter((F.col("labelled") > 0) & (others > 0))
                .filter(F.abs(F.col("poor") / F.col("labelled") - other_poor / others) > DIFFERENT * spread)
                .select("host", "template", "segment", F.lit(True).alias("own")))
         named = placed.join(own, ["host", "template", "segment"], "left")

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from percurso.llm import quality_model, quality_rules, toxicity, url_filter
 from percurso.llm.labelled import remainder
@@ -87,3 +88,11 @@ def test_url_rules_and_templates(spark):
     assert [(got[i].host, got[i].path, got[i].rule) for i in (902, 903, 904)] == [("", "", None), ("", "", None), ("subnet", "/x", None)]
     assert got[906].verdict == got[199].verdict == "block" and got[198].verdict == "allow"
     assert got[199].template == "/spam/*"
+
+
+def test_small_sections_are_judged_alone(spark):
+    # invented addresses: one of 25 equal sections is labelled poor
+    pages = spark.createDataFrame([(i, f"http://a.org/part{i % 25}/{i}") for i in range(1000)], "page_id long, url string")
+    labelled = pages.select("page_id", F.expr("int(page_id % 25 = 0)").alias("poor"))
+    blocked = url_filter.judge_urls(pages, {}, labelled).filter("verdict = 'block'").select("page_id").collect()
+    assert {r.page_id for r in blocked} == set(range(0, 1000, 25))
