@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from percurso.config import shuffle_partitions
 from percurso.frames import stored
 
-BLANKS = r" \t\n\u000B\f\r"
+BLANKS = r" \t\n\u000B\u000C\r"
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 
