@@ -124,16 +124,17 @@ def fit(chains: list[np.ndarray], labels: np.ndarray, *, steps: int = 120, rate:
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = SAMPLE) -> LineLabeller:
-    """Fit on the first lines (at most ``CHAIN``) of at most ``sample`` labelled documents."""
+    """Fit on all lines of at most ``sample`` labelled documents, in chains of at most ``CHAIN`` lines."""
     labelled = labelled_sample(docs, labels, label, sample)
 
     def features(text: str) -> tuple:
         words = text_bytes.word_hashes(text)
-        return (line_features(text, words)[0][:CHAIN].tobytes() if len(words) else b"",)
+        return (line_features(text, words)[0].tobytes() if len(words) else b"",)
 
     rows = map_texts(labelled, lambda: features, "features binary")
     made = rows.join(labelled.select("doc_id", "label"), "doc_id").orderBy("doc_id").collect()
     made = [(np.frombuffer(r.features, dtype=np.float32).reshape(-1, FEATURES), r.label) for r in made if r.features]
+    made = [(lines[i:i + CHAIN], label) for lines, label in made for i in range(0, len(lines), CHAIN)]
     chains, marks = zip(*made) if made else ([np.zeros((1, FEATURES), np.float32)], [1])
     return fit(list(chains), np.array(marks, dtype=float))
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from percurso.llm import quality_model, quality_rules, toxicity, url_filter
+from percurso.llm import quality_model, quality_rules, text_bytes, toxicity, url_filter
 from percurso.llm.labelled import remainder
 from tests.conftest import data_dir
 
@@ -73,6 +73,18 @@ def test_quality_rules_count_exactly_and_keep_good_documents(corpus, odd):
     assert not any(r.kept for r in quality_rules.judge(odd, labeller).collect())
 
 
+def test_closing_lines_of_long_pages_shape_the_labeller(spark):
+    # made-up pages: all begin alike, and the poor ones close with a long menu
+    story = [f"The story goes on here with its part number {i}." for i in range(40)]
+    menu = ["Home | Login | $$$ >>>"] * 20
+    rows = [(i, "\n".join(story if i % 2 else story[:20] + menu), i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    labeller = quality_rules.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    scores = [labeller.content_scores(quality_rules.line_features(t, text_bytes.word_hashes(t))[0])
+              for t in ("\n".join(menu), "\n".join(story))]
+    assert scores[0].max() < -1 and scores[1].mean() > 0
+
+
 def test_url_rules_and_templates(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     # invented addresses: /spam/ pages are labelled poor, /news/ pages good
