@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from percurso.config import scratch_root
 from percurso.operators import graph
-from percurso.plans import (analytics, approx, csv_load, gold, ingest, layers, matching, outliers, quality, refresh,
-                            silver, statements)
+from percurso.plans import (analytics, approx, csv_load, gold, history, ingest, layers, matching, outliers, quality,
+                            refresh, reloads, silver, statements, tickets, travellers)
 from percurso.schemas import GOLD_TABLES, RAW_TABLES
 from percurso.sources import delivery, jdbc
 from percurso.sources.raw import read_table
@@ -160,6 +160,26 @@ def trip_leg_join(spark: SparkSession, root: str) -> DataFrame:
     return analytics.trip_leg_join(_trips(spark, root), _legs(spark, root, keep_load_order=True))
 
 
+def destination_cost_shares(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.destination_cost_shares(_trips(spark, root), _legs(spark, root))
+
+
+def overlapping_trips(spark: SparkSession, root: str) -> DataFrame:
+    return travellers.overlapping_trips(travellers.traveller_trips(_raw(spark, root, "raw_viagem")))
+
+
+def continuous_absences(spark: SparkSession, root: str) -> DataFrame:
+    return travellers.continuous_absences(travellers.traveller_trips(_raw(spark, root, "raw_viagem")))
+
+
+def ticket_price_by_advance(spark: SparkSession, root: str) -> DataFrame:
+    return tickets.price_by_advance(_trips(spark, root), tickets.dated_tickets(_raw(spark, root, "raw_passagem")))
+
+
+def ticket_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return tickets.price_index(tickets.dated_tickets(_raw(spark, root, "raw_passagem")))
+
+
 def monthly_agency_cost(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_agency_cost(_trips(spark, root))
 
@@ -181,6 +201,18 @@ def ignored_trip_corrections(spark: SparkSession, root: str) -> DataFrame:
     return analytics.ignored_trip_corrections(_raw(spark, root, "raw_viagem"))
 
 
+def remove_reloaded_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Remove the rows that an earlier load already holds from the raw tables in ``out``; returns them."""
+    return reloads.remove_reloaded_rows(layer_store(spark, root, out, "repair"))
+
+
+def trip_version_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every version of each trip record, stored as the table ``historico_viagem``."""
+    store = output_store(spark, out, "history")
+    store.replace("historico_viagem", history.trip_versions(_raw(spark, root, "raw_viagem")))
+    return store.read("historico_viagem")
+
+
 def raw_load_audit(spark: SparkSession, root: str) -> DataFrame:
     parts = [analytics.load_audit(_raw(spark, root, t), t) for t in RAW_TABLES]
     return reduce(DataFrame.unionByName, parts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from percurso.functions.keys import coerce_key
@@ -38,6 +38,25 @@ def trip_leg_join(trips: DataFrame, legs: DataFrame, *, share_per_task: float |
                         "meio_transporte", "valor_total")
 
 
+def destination_cost_shares(trips: DataFrame, legs: DataFrame) -> DataFrame:
+    """Trips per destination city and its share of their cost, in whole cents.
+
+    A trip's cost is split equally over its distinct cities; the cents left over go one each to the
+    first ones by name, null last. A trip without legs has null as its only city. So the shares
+    add up to what all trips cost. Legs are reduced to one row per trip key and city first.
+    """
+    cities = legs.select(F.col("id_viagem").alias("_k"), "destino").distinct()
+    of_trip = Window.partitionBy("_k")
+    placed = cities.select("_k", "destino", F.count(F.lit(1)).over(of_trip).alias("_n"),
+                           F.row_number().over(of_trip.orderBy(F.col("destino").asc_nulls_last())).alias("_nth"))
+    shares = (trips.select(coerce_key(F.col("id_viagem")).alias("_k"), (F.col("valor_total") * 100).cast("decimal(22,0)").alias("_cents"))
+              .join(placed, "_k", "left")
+              .select("destino", F.expr("_cents DIV coalesce(_n, 1) + int(coalesce(_nth, 1) <= _cents % coalesce(_n, 1))")
+                      .cast("decimal(22,0)").alias("_share")))
+    return shares.groupBy("destino").agg(F.count(F.lit(1)).alias("viagens"),
+                                         (F.sum("_share") / 100).cast(MONEY).alias("custo"))
+
+
 def leg_key_skew_profile(legs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` trip keys with the most legs and their share of all legs."""
     total = legs.agg(F.count(F.lit(1))).scalar()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from percurso.frames import literal_frame
 from percurso.operators.ranking import exact_rank
-from percurso.plans.ingest import ingest_delivery
+from percurso.plans.ingest import committed_rows, ingest_delivery
 from percurso.schemas import FILE_SUFFIX_TABLE, RAW_COLUMNS, RAW_TABLES
 from percurso.sources.csv_files import csv_file_names, delivery_lines
 from percurso.sources.delivery import target_table
@@ -48,25 +48,27 @@ def load_csv_folder(store: TableStore, path: str) -> tuple[DataFrame, DataFrame]
 
     The report says of every expected file whether it is loaded (``carregado``), absent
     (``ausente``) or failed (``falhou``), its rows, and the seconds from the start of the load until the
-    file was in its table. A file that an earlier load added stays as it is and adds nothing.
+    file was in its table or known to have failed; all files are parsed together. A file that an earlier load added stays as it is and adds nothing.
     """
     began = time.time()
     earlier = {s for t in RAW_TABLES if store.exists(t) for s in store.committed_sources(t)}
     present = csv_file_names(store.spark, path)
     if present:
         ingest_delivery(store, delivery_lines(store.spark, path))
-    done = {s: e for t in RAW_TABLES if store.exists(t) for e in store.live_commits(t) for s in e["sources"]}
+    checked = time.time()
+    stored_at = {s: e["time"] for t in RAW_TABLES if store.exists(t) for e in store.live_commits(t) for s in e["sources"]}
+    done = {s: n for t in RAW_TABLES if store.exists(t) for s, n in committed_rows(store, t).items()}
     report, added = [], {t: {} for t in RAW_TABLES}
     for name in expected_files(present):
         table = target_table(name)
         if name not in present:
             report.append((name, table, "ausente", 0, 0.0))
         elif name not in done:
-            report.append((name, table, "falhou", 0, 0.0))
+            report.append((name, table, "falhou", 0, checked - began))
         else:
-            report.append((name, table, "carregado", done[name]["rows"], max(0.0, done[name]["time"] - began)))
+            report.append((name, table, "carregado", done[name], max(0.0, stored_at[name] - began)))
             if name not in earlier:
-                added[table][name] = done[name]["rows"]
+                added[table][name] = done[name]
     parts = [added_rows(store, t, counts) for t, counts in added.items() if counts]
     rows = reduce(DataFrame.unionByName, parts) if parts else literal_frame(store.spark, [], ADDED)
     return rows, literal_frame(store.spark, report, REPORT)

@@ -4,7 +4,8 @@ All records of a delivery are parsed and written by one Spark job into a staging
 partitioned by table and file. Each file then becomes part of its raw table through its
 own commit, in delivery order, so every file is either wholly in its table or not at
 all. A rerun skips the files already committed, so a stopped load can simply be started
-again. Files with a record longer than their header fail whole and add nothing.
+again. Files with a record longer than their header fail whole and add nothing. A file with only
+a header is loaded with no rows.
 """
 
 from __future__ import annotations
@@ -52,15 +53,15 @@ def table_high_marks(store: TableStore, tables: list[str]) -> dict[str, tuple[in
 
 def stage_delivery(store: TableStore, lines: DataFrame, files: list[FileFacts], bases: dict[str, int],
                    loaded_at: dt.datetime) -> dict[str, str]:
-    """Write the records of ``files`` once; returns the staged folder of each file."""
-    if not files:
+    """Write the records of ``files`` once; returns the staged folder of each file that has records."""
+    if not any(f.records for f in files):
         return {}
     staged = (records_to_load(lines, files, bases)
               .withColumn("carga_ts", F.lit(loaded_at).cast("timestamp"))
               .withColumnRenamed("tabela", "_table"))
     folder = f"{store.root}/_staging/{uuid.uuid4().hex}"
     staged.write.mode("errorifexists").partitionBy("_table", "_file").parquet(folder)
-    return {f.arquivo: f"{folder}/_table={f.tabela}/_file={i}" for i, f in enumerate(files)}
+    return {f.arquivo: f"{folder}/_table={f.tabela}/_file={i}" for i, f in enumerate(files) if f.records}
 
 
 def ingest_delivery(store: TableStore, lines: DataFrame, *, max_files: int | None = None,
@@ -84,11 +85,12 @@ def ingest_delivery(store: TableStore, lines: DataFrame, *, max_files: int | Non
     bases = {t: marks[t][0] for t in tables}
     staged = stage_delivery(store, lines, pending, bases, latest)
     for f, before in zip(pending, load_ordinals(pending, bases)):
-        store.commit_paths(f.tabela, [staged[f.arquivo]], mode="append", schema=raw_schema(f.tabela),
+        paths = [staged[f.arquivo]] if f.records else []
+        store.commit_paths(f.tabela, paths, mode="append", schema=raw_schema(f.tabela),
                            rows=f.records, sources=[f.arquivo],
                            max_ordem=before + f.last_line,
                            max_carga_ts=latest.isoformat())
-    committed = {t: _committed_rows(store, t) for t in RAW_TABLES if store.exists(t)}
+    committed = {t: committed_rows(store, t) for t in RAW_TABLES if store.exists(t)}
     rows = []
     for f in facts:
         if f.tabela is None or not f.ok:
@@ -98,8 +100,10 @@ def ingest_delivery(store: TableStore, lines: DataFrame, *, max_files: int | Non
     return literal_frame(spark, rows, STATUS_SCHEMA)
 
 
-def _committed_rows(store: TableStore, table: str) -> dict[str, int]:
-    return {s: e.get("rows") or 0 for e in store.live_commits(table) for s in e.get("sources", [])}
+def committed_rows(store: TableStore, table: str) -> dict[str, int]:
+    """Rows that each file added to ``table`` when it was loaded."""
+    return {s: e.get("source_rows", {}).get(s, e.get("rows") or 0)
+            for e in store.live_commits(table) for s in e.get("sources", [])}
 
 
 def ingest_delivery_overwrite(store: TableStore, lines: DataFrame, *,
@@ -121,8 +125,9 @@ def ingest_delivery_overwrite(store: TableStore, lines: DataFrame, *,
         mine = [f for f in valid if f.tabela == t]
         if mine:
             total = sum(f.records for f in mine)
-            store.commit_paths(t, [staged[f.arquivo] for f in mine], mode="replace", schema=raw_schema(t),
+            store.commit_paths(t, [staged[f.arquivo] for f in mine if f.records], mode="replace", schema=raw_schema(t),
                                rows=total, sources=[f.arquivo for f in mine],
+                               source_rows={f.arquivo: f.records for f in mine},
                                max_ordem=sum(f.last_line for f in mine),
                                max_carga_ts=now.isoformat())
             rows.append((t, total, True))

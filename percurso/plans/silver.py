@@ -6,7 +6,7 @@ plan shuffles (first-load deduplication); the child plans are narrow scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from percurso.functions.dates import duration_days, parse_date
@@ -102,9 +102,13 @@ def ticket_price_column(columns: list[str]) -> str | None:
     return present[0] if present else None
 
 
+def ticket_price(columns: list[str]) -> Column:
+    """The cleaned ticket price; 0 where the raw table has no price column."""
+    price = ticket_price_column(columns)
+    return clean_money(F.col(price)) if price else F.lit(0).cast("decimal(18,2)")
+
+
 def silver_tickets(raw: DataFrame, *, keep_load_order: bool = False) -> DataFrame:
     """Tickets with a numeric key and a cleaned price; a missing price is 0."""
-    price = ticket_price_column(raw.columns)
-    value = clean_money(F.col(price)) if price else F.lit(0).cast("decimal(18,2)")
     return keyed_children(raw).select(*_with_order(
-        ["id_viagem", value.alias("valor_passagem")], keep_load_order))
+        ["id_viagem", ticket_price(raw.columns).alias("valor_passagem")], keep_load_order))

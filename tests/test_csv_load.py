@@ -1,6 +1,9 @@
 """Loading CSV files from a folder. All file contents are made up for the tests."""
 
+import csv
+import io
 import os
+import random
 
 import pytest
 
@@ -21,6 +24,39 @@ def write(folder: str, name: str, lines: list[str]) -> None:
         file.write("".join(line + "\r\n" for line in lines).encode("latin-1"))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_of_a_file_read_by_many_tasks_equal_the_csv_module(spark, workdir, line_end):
+    rng = random.Random(5)
+    written = [[str(i), *("".join(rng.choice('ab ;"é\n') for _ in range(rng.randrange(30))) for _ in range(2))] for i in range(1500)]
+    written[700][1] = "a long note\n" * 2000  # spans several blocks
+    buffer = io.StringIO(newline="")
+    csv.writer(buffer, delimiter=";", lineterminator=line_end).writerows(written)
+    os.makedirs(os.path.join(workdir, "a"))
+    with open(os.path.join(workdir, "a", "2024_Viagem.csv"), "wb") as file:
+        file.write(buffer.getvalue().encode("latin-1"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        rows = delivery_lines(spark, workdir).orderBy("ordem").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    records = [next(csv.reader(io.StringIO(bytes(r.texto).decode("latin-1"), newline=""), delimiter=";")) for r in rows]
+    assert records == written
+    assert all(a.linha < b.linha for a, b in zip(rows, rows[1:]))
+
+
+def test_files_with_only_a_header_load_no_rows(spark, workdir):
+    write(os.path.join(workdir, "a"), "2024_Trecho.csv", LEGS[:1])
+    write(os.path.join(workdir, "a"), "2024_Pagamento.csv", [KEY + ";Valor", ""])
+    out = os.path.join(workdir, "tables")
+    assert jobs.load_csv_files(spark, workdir, out).count() == 0
+    store = TableStore(spark, out)
+    report = {r.arquivo: (r.situacao, r.linhas) for r in store.read("relatorio_csv").collect()}
+    assert report["a/2024_Trecho.csv"] == report["a/2024_Pagamento.csv"] == ("carregado", 0)
+    assert store.read("raw_trecho").isEmpty() and store.read("raw_pagamento").isEmpty()
+    write(os.path.join(workdir, "b"), "2025_Trecho.csv", LEGS)
+    assert jobs.load_csv_files(spark, workdir, out).count() == store.read("raw_trecho").count() == 2
+
+
 @pytest.fixture()
 def exports(workdir):
     folder = os.path.join(workdir, "envio +1")

@@ -161,3 +161,18 @@ def test_loading_shuffles_no_text(spark):
     files = [f for f in file_facts(lines) if f.ok]
     plan = records_to_load(lines, files, {f.tabela: 0 for f in files})._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan and "Window" not in plan
+
+
+def test_a_file_with_only_a_header_leaves_its_table_readable(spark, workdir):
+    # made-up delivery files: one with a header alone, one with a record
+    from percurso.plans.ingest import ingest_delivery, ingest_delivery_overwrite
+    from percurso.sources.store import TableStore
+    header = ";".join(RAW_COLUMNS["raw_pagamento"]).encode()
+    lines = spark.createDataFrame([(1, "a/2024_Pagamento.csv", 1, header), (2, "a/2025_Passagem.csv", 1, header),
+                                   (3, "b/2025_Pagamento.csv", 1, header), (4, "b/2025_Pagamento.csv", 2, b"7;;;;;1,00")],
+                                  "ordem long, arquivo string, linha long, texto binary")
+    for name, load in (("append", ingest_delivery), ("replace", ingest_delivery_overwrite)):
+        store = TableStore(spark, f"{workdir}/{name}")
+        rows = sorted((r.tabela, r.linhas) for r in load(store, lines).collect())
+        assert rows == [("raw_pagamento", 0)] * (name == "append") + [("raw_pagamento", 1), ("raw_passagem", 0)]
+        assert store.read("raw_pagamento").count() == 1 and store.read("raw_passagem").isEmpty()

@@ -3,7 +3,7 @@
 import pytest
 
 from percurso import jobs
-from percurso.plans import analytics_sql, approx_sql, gold_sql, matching_sql, quality_sql, silver_sql
+from percurso.plans import analytics_sql, approx_sql, gold_sql, matching_sql, quality_sql, silver_sql, travellers_sql
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -39,6 +39,13 @@ CASES = {
     "reloaded_rows_report": analytics_sql.RELOADED_ROWS_REPORT_SQL,
     "ignored_trip_corrections": analytics_sql.IGNORED_TRIP_CORRECTIONS_SQL,
     "raw_load_audit": analytics_sql.RAW_LOAD_AUDIT_SQL,
+    "remove_reloaded_rows": travellers_sql.REMOVE_RELOADED_ROWS_SQL,
+    "trip_version_history": travellers_sql.TRIP_VERSION_HISTORY_SQL,
+    "overlapping_trips": travellers_sql.OVERLAPPING_TRIPS_SQL,
+    "continuous_absences": travellers_sql.CONTINUOUS_ABSENCES_SQL,
+    "ticket_price_by_advance": travellers_sql.TICKET_PRICE_BY_ADVANCE_SQL,
+    "ticket_price_index": travellers_sql.TICKET_PRICE_INDEX_SQL,
+    "destination_cost_shares": travellers_sql.DESTINATION_COST_SHARES_SQL,
     "agency_name_matching": matching_sql.NAME_MATCHES_SQL,
     "approx_top_destinations": approx_sql.TOP_DESTINATIONS_SQL,
 }

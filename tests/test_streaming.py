@@ -101,3 +101,12 @@ def test_delivery_in_several_parts_is_stored_whole(spark, workdir):
     streaming.start_delivery_ingest_stream(spark, landing + "/*", store, os.path.join(workdir, "checkpoint")).awaitTermination()
     assert [tuple(r) for r in streaming.stream_status(store).collect()] == [(name, "raw_pagamento", 10, True)]
     assert sorted(r.ordem_carga for r in store.read("raw_pagamento").collect()) == list(range(2, 12))
+
+
+def test_delivery_of_a_header_alone_adds_no_rows(spark, workdir):
+    landing, store = os.path.join(workdir, "landing"), TableStore(spark, os.path.join(workdir, "store"))
+    header = bytearray(";".join(RAW_COLUMNS["raw_pagamento"]).encode())
+    spark.createDataFrame([(1, "remessa/2025_Pagamento.csv", 1, header)], DELIVERY_SCHEMA).write.parquet(f"{landing}/00000")
+    streaming.start_delivery_ingest_stream(spark, landing + "/*", store, os.path.join(workdir, "checkpoint")).awaitTermination()
+    assert [tuple(r) for r in streaming.stream_status(store).collect()] == [("remessa/2025_Pagamento.csv", "raw_pagamento", 0, True)]
+    assert store.read("raw_pagamento").isEmpty()
