@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from percurso.config import scratch_root
 from percurso.llm import (bpe, fingerprints, line_dedup, near_dedup, packing, quality_model, quality_rules,
-                          token_counts, toxicity, url_filter)
+                          simhash, token_counts, toxicity, url_filter)
 from percurso.llm.labelled import remainder
 from percurso.llm.tables import documents, labels
 from percurso.llm.tokens import tokenizer_file
@@ -88,3 +88,8 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     counts = token_counts.count_tokens(documents(spark, root), tokenizer_file("byte_bpe_50k.json"),
                                        scratch_root(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest document that similar fingerprints lead to."""
+    return simhash.simhash_components(documents(spark, root))
