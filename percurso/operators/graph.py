@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from percurso.frames import stored
+from percurso.operators.joins import hot_keys, salted_join
 from percurso.operators.ranking import exact_rank
 
 
@@ -18,9 +19,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     Every round rewrites the links of each vertex twice: its larger neighbours move to the
     smallest vertex it knows, then so do its smaller ones. Components stay connected and end as
     stars around their smallest vertex, which no further round changes. Long chains shrink by a
-    factor each round, so rounds grow with the logarithm of a chain's length. A vertex with
-    very many neighbours is reduced by partial aggregates. Each round is stored in the shared
-    checkpoint folder, so a lost executor costs one round at most.
+    factor each round, so rounds grow with the logarithm of a chain's length. The links of a vertex with
+    very many neighbours are split over tasks: its smallest neighbour comes from partial aggregates
+    and is copied to every part. Each round is stored in the shared checkpoint folder, so a lost
+    executor costs one round at most.
     """
     high, low = F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("label")
     links = stored(edges.filter(F.col("src") != F.col("dst")).select(high, low).distinct(), "links")
@@ -29,11 +31,13 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
         seen = state
         both = links.unionByName(links.select(F.col("label").alias("v"), F.col("v").alias("label")))
         nearest = both.groupBy("v").agg(F.min("label").alias("low"))
-        up = (links.select(F.col("label").alias("v"), F.col("v").alias("high")).join(nearest, "v")
-              .select(F.col("high").alias("v"), F.least("low", "v").alias("label"))
-              .unionByName(nearest.filter("low < v").select("v", F.col("low").alias("label"))).distinct())
+        down_links = links.select(F.col("label").alias("v"), F.col("v").alias("high"))
+        up = stored(salted_join(down_links, nearest, "v", spread=["high"], hot=hot_keys(down_links, "v", total=seen[0]))
+                    .select(F.col("high").alias("v"), F.least("low", "v").alias("label"))
+                    .unionByName(nearest.filter("low < v").select("v", F.col("low").alias("label"))).distinct(), "links")
         root = up.groupBy("v").agg(F.min("label").alias("root"))
-        down = (up.join(root, "v").filter("label > root").select(F.col("label").alias("v"), F.col("root").alias("label"))
+        down = (salted_join(up, root, "v", spread=["label"], hot=hot_keys(up, "v", total=seen[0]))
+                .filter("label > root").select(F.col("label").alias("v"), F.col("root").alias("label"))
                 .unionByName(root.select("v", F.col("root").alias("label"))).distinct())
         links = stored(down, "links")
     labels = links.unionByName(links.select(F.col("label").alias("v"), "label"))

@@ -14,19 +14,20 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def hot_keys(df: DataFrame, keys: str | Sequence[str], *, share_per_task: float | None = None) -> DataFrame:
+def hot_keys(df: DataFrame, keys: str | Sequence[str], *, share_per_task: float | None = None,
+             total: int | None = None) -> DataFrame:
     """Keys holding more rows than one task's fair share, with how many ways to split each.
 
     The threshold is ``total / (4 * shuffle partitions)`` rows unless ``share_per_task``
     gives the fraction directly, so the table has at most ``1 / share`` rows whatever the
     data size: it is safe to broadcast. Counting uses a partial aggregate, so a hot key
     is summed within each split before anything moves; the total is a scalar subquery of
-    the same plan, not a separate action.
+    the same plan, not a separate action, unless the caller already knows it.
     """
     keys = _as_list(keys)
     spark = df.sparkSession
     share = share_per_task or 1.0 / (4 * shuffle_partitions(spark))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = df.agg(F.count(F.lit(1))).scalar() if total is None else F.lit(total)
     threshold = F.greatest(F.lit(1), F.floor(total * F.lit(share)))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.filter(F.col("_rows") > threshold)
