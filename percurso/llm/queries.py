@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percurso.config import scratch_root
-from percurso.llm import (bpe, fingerprints, line_dedup, near_dedup, packing, quality_model, quality_rules,
+from percurso.llm import (bpe, fingerprints, hard_negatives as negatives, line_dedup, near_dedup, packing, quality_model, quality_rules,
                           simhash, token_counts, toxicity, url_filter)
 from percurso.llm.labelled import remainder
 from percurso.llm.tables import documents, labels
@@ -93,3 +93,16 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest document that similar fingerprints lead to."""
     return simhash.simhash_components(documents(spark, root))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector of ``embeddings`` (vec_id, embedding, label).
+
+    Components become whole numbers, so that scores are exact, and a seventh of the rows moves to the next
+    of ten labels, so that the labels hold some noise.
+    """
+    finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").filter(F.expr(finite)).select(
+        F.col("vec_id").alias("id"), F.expr("IF(vec_id % 7 = 0, (label + 1) % 10, label)").alias("label"),
+        F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"))
+    return negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
