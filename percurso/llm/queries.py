@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percurso.config import scratch_root
-from percurso.llm import (bpe, fingerprints, hard_negatives as negatives, line_dedup, near_dedup, packing, quality_model, quality_rules,
+from percurso.llm import (bpe, collocations, fingerprints, hard_negatives as negatives, line_dedup, near_dedup, packing, quality_model, quality_rules,
                           simhash, token_counts, toxicity, url_filter)
 from percurso.llm.labelled import remainder
 from percurso.llm.tables import documents, labels
@@ -106,3 +106,8 @@ def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
         F.col("vec_id").alias("id"), F.expr("IF(vec_id % 7 = 0, (label + 1) % 10, label)").alias("label"),
         F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"))
     return negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two or three words belong together most."""
+    return collocations.collocations(documents(spark, root))
