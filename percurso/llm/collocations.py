@@ -20,7 +20,6 @@ Defined results: a null text is empty; a null language is ``und``; repeated rows
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
@@ -30,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from percurso.config import shuffle_partitions
 from percurso.frames import literal_frame, stored
 from percurso.llm.workers import ship_package
 from percurso.operators.joins import salted_join
@@ -38,11 +38,11 @@ LEAST_COUNT = 10
 INSIDE_PERCENT = 50
 TOP = 2000
 SCALE = 1_000_000
-BREAKS = rb".,;:!?\x0A-\x0D"
-BREAK = re.compile(rb"[" + BREAKS + rb"]")
-TOKEN = re.compile(rb"[^\x20\x09" + BREAKS + rb"]+|[" + BREAKS + rb"]")
+BREAKS = b".,;:!?\n\v\f\r"
+BREAK = b"\xff"  # stands for any of them; UTF-8 has no such byte
+PLAIN = bytes.maketrans(BREAKS + b"\t", BREAK * len(BREAKS) + b" ")
 CHUNK = 1 << 20
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 BITMAP = 1 << 26
 
 
@@ -90,7 +90,7 @@ def count_phrases(docs: DataFrame, size: int, frequent: np.ndarray | None = None
             return bool(int(bitmap[place // 64]) >> place % 64 & 1)
 
         def word_kept(lang: int) -> Memory:
-            return Memory(lambda w: None if len(w) == 1 and BREAK.match(w) or words_known is not None and not has(words_known, lang, w) else w)
+            return Memory(lambda w: None if w == BREAK or words_known is not None and not has(words_known, lang, w) else w)
 
         def pair_state(lang: int) -> Memory:
             def state(pair: tuple) -> int:
@@ -112,11 +112,11 @@ def count_phrases(docs: DataFrame, size: int, frequent: np.ndarray | None = None
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data, at = text.as_py().encode("utf-8", "replace").lower(), 0
+                data, at = text.as_py().encode("utf-8", "replace").lower().translate(PLAIN), 0
                 while at < len(data):
-                    cut = BREAK.search(data, at + CHUNK)
-                    end = cut.start() if cut else len(data)
-                    words = list(map(kept[lang].__getitem__, TOKEN.findall(data, at, end)))
+                    cut = data.find(BREAK, at + CHUNK)
+                    end = cut if cut >= 0 else len(data)
+                    words = list(map(kept[lang].__getitem__, data[at:end].replace(BREAK, b" " + BREAK + b" ").split()))
                     at = end
                     if size == 1:
                         tallies[lang].update(words)
@@ -173,6 +173,19 @@ def surviving(pairs: DataFrame, triples: DataFrame) -> DataFrame:
     return alone.select("lang", "phrase", "a", "l", "r", "score").unionByName(triples.drop("head", "tail"))
 
 
+def first_per_language(phrases: DataFrame, k: int, out: str = "rank") -> DataFrame:
+    """The first ``k`` phrases of each language by score, count and text, with their place ``out``.
+
+    Each part of a language is cut to ``k`` before the parts meet, so no task sorts a whole language.
+    """
+    parts = shuffle_partitions(phrases.sparkSession)
+    best_first = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    part = phrases.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
+    for keys in (["lang", "part"], ["lang"]):
+        part = part.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first))).filter(F.col(out) <= k)
+    return part.drop("part")
+
+
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", *, top: int = TOP,
                  least_count: int = LEAST_COUNT) -> DataFrame:
     """The ``top`` surviving phrases of each language: lang, rank, phrase, a, l, r, n and score.
@@ -184,19 +197,19 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     all_words = stored(count_phrases(texts, 1), "words")
     words = all_words.filter(F.col("n") >= least_count)
     frequent = hash_bitmap(words)
-    pairs = stored(scored_pairs(count_phrases(texts, 2, frequent).filter(F.col("n") >= least_count), words), "pairs")
+    pairs = stored(count_phrases(texts, 2, frequent).filter(F.col("n") >= least_count), "pair-counts")
+    pairs = stored(scored_pairs(pairs, words), "pairs")
     known = hash_bitmap(pairs)
 
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     waiting, depth, settled = [r.lang for r in pairs.select("lang").distinct().collect()], 2 * top, []
     while waiting:
-        listed = pairs.filter(F.col("lang").isin(waiting)).withColumn("at", F.row_number().over(best_first)).filter(F.col("at") <= depth)
+        listed = first_per_language(pairs.filter(F.col("lang").isin(waiting)), depth)
         bounds = {r.lang: r.low if r.n == depth else 0 for r in
                   listed.groupBy("lang").agg(F.min("score").alias("low"), F.count(F.lit(1)).alias("n")).collect()}
         bound = F.broadcast(literal_frame(spark, list(bounds.items()), "lang string, least bigint"))  # a row per language
         opened = pairs.join(bound, "lang").filter("bound >= least")
         grown = count_phrases(texts.join(bound.select("lang"), "lang"), 3, frequent, known, hash_bitmap(opened))
-        triples = scored_triples(grown.filter(F.col("n") >= least_count), pairs)
+        triples = scored_triples(stored(grown.filter(F.col("n") >= least_count), "triple-counts"), pairs)
         phrases = stored(surviving(opened.filter("score >= least"), stored(triples, "triples")).join(bound, "lang")
                          .filter("score >= least"), "phrases")
         enough = {r.lang: r["count"] for r in phrases.groupBy("lang").count().collect()}
@@ -209,5 +222,5 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     for phrases in settled:
         found = found.unionByName(phrases)
     totals = all_words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return (found.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= top).join(totals, "lang")
+    return (first_per_language(found, top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
