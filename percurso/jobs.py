@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from percurso.config import scratch_root
 from percurso.operators import graph
-from percurso.plans import (analytics, approx, csv_load, gold, history, ingest, layers, matching, outliers, quality,
+from percurso.plans import (analytics, approx, csv_load, gold, history, ingest, layers, matching, outliers, quality, quality_counts,
                             refresh, reloads, silver, statements, tickets, travellers)
 from percurso.schemas import GOLD_TABLES, RAW_TABLES
 from percurso.sources import delivery, jdbc
@@ -247,8 +247,10 @@ def check_declared_types(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_declared_types(_raws(spark, root))
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(_raws(spark, root))
+def quality_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows breaking each declared rule; with ``out``, a later run scans only loads that came since."""
+    raws = _raws(spark, root)
+    return quality_counts.report(quality_counts.add_new_loads(output_store(spark, out, "quality"), raws), list(raws))
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -207,19 +207,6 @@ def rule_violations(raws: dict[str, DataFrame], *, share_per_task: float | None
     return _union(parts)
 
 
-def quality_report(raws: dict[str, DataFrame], violations: DataFrame | None = None) -> DataFrame:
-    """Rows breaking each rule per raw table, zero counts included, beside the table size."""
-    spark = next(iter(raws.values())).sparkSession
-    violations = violations if violations is not None else rule_violations(raws)
-    counts = violations.groupBy("tabela", "regra").agg(F.countDistinct("ordem_carga").alias("violacoes"))
-    pairs = literal_frame(spark, [(t, r) for t, rules in TABLE_RULES.items() if t in raws for r in rules],
-                                  "tabela string, regra string")
-    sizes = _union([raws[t].select(F.lit(t).alias("tabela")).groupBy("tabela").agg(
-        F.count(F.lit(1)).alias("linhas")) for t in TABLE_RULES if t in raws])
-    return (F.broadcast(pairs).join(counts, ["tabela", "regra"], "left").join(F.broadcast(sizes), "tabela")
-            .select("tabela", "regra", F.coalesce(F.col("violacoes"), F.lit(0)).alias("violacoes"), "linhas"))
-
-
 def quarantine_tags(violations: DataFrame) -> DataFrame:
     """One row per quarantined raw row with the sorted distinct rules it breaks."""
     return violations.groupBy("tabela", "ordem_carga").agg(
