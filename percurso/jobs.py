@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from percurso.config import scratch_root
 from percurso.operators import graph
-from percurso.plans import (analytics, approx, csv_load, gold, history, ingest, layers, matching, outliers, quality, quality_counts,
-                            refresh, reloads, silver, statements, tickets, travellers)
+from percurso.plans import (analytics, approx, csv_load, gold, history, ingest, layers, matching, outliers, quality,
+                            quality_counts, refresh, reloads, silver, statements, tickets, travellers, trip_merge)
 from percurso.schemas import GOLD_TABLES, RAW_TABLES
 from percurso.sources import delivery, jdbc
 from percurso.sources.raw import read_table
@@ -368,7 +368,7 @@ def trips_by_start_year(spark: SparkSession, root: str, out: str | None = None)
 
 
 def silver_trips_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return refresh.merge_trip_loads(output_store(spark, out, "merge"), _raw(spark, root, "raw_viagem"))
+    return trip_merge.merge_trip_loads(output_store(spark, out, "merge"), _raw(spark, root, "raw_viagem"))
 
 
 # -- approximations and graphs -----------------------------------------------------------

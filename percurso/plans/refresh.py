@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from percurso.frames import literal_frame
-from percurso.operators.dedup import drop_stored_keys
 from percurso.plans import gold, silver
 from percurso.plans.ingest import ingest_delivery
 from percurso.schemas import GOLD_TABLES, SILVER_OF_RAW
@@ -118,25 +117,3 @@ def trips_by_start_year(store: TableStore, trips: DataFrame, table: str = "silve
     by_year = trips.withColumn("ano", F.year("data_inicio").cast("int"))
     store.replace(table, by_year, partition_by=["ano"])
     return store.read(table).groupBy("ano").agg(F.count(F.lit(1)).alias("linhas"))
-
-
-def merge_trip_loads(store: TableStore, raw: DataFrame, table: str = "silver_viagem_incremental") -> DataFrame:
-    """Apply raw trip loads one by one, in load order, keeping the first row of each key.
-
-    A load already applied (recorded in the table's commits) is skipped, so a rerun or a
-    restart applies nothing twice. Within a load the first-loaded row of a key wins; a
-    key already stored is never replaced.
-    """
-    loads = [r["arquivo"] for r in raw.groupBy("arquivo").agg(F.min("ordem_carga").alias("o"))
-             .orderBy("o").collect()]
-    applied = store.committed_sources(table) if store.exists(table) else set()
-    for load in loads:
-        if load in applied:
-            continue
-        batch = silver.silver_trips(raw.filter(F.col("arquivo") == load), keep_load_order=True)
-        if store.exists(table):
-            batch = drop_stored_keys(batch, store.read(table), "id_viagem")
-            store.append(table, batch, sources=[load])
-        else:
-            store.replace(table, batch, sources=[load])
-    return store.read(table).drop("ordem_carga")

@@ -7,9 +7,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from percurso.operators.dedup import drop_stored_keys
 from percurso.plans import silver
 from percurso.plans.ingest import STATUS_SCHEMA, ingest_delivery
+from percurso.plans.trip_merge import add_new_trips
 from percurso.sources.store import TableStore
 from percurso.streaming.sources import DELIVERY_SCHEMA, landed_folders, raw_stream, run
 
@@ -31,11 +31,7 @@ def new_trips_of_batch(store: TableStore, batch: DataFrame, table: str, marker:
     """
     if not (store.exists(table) and marker in store.committed_sources(table)):
         trips = silver.silver_trips(batch, keep_load_order=True).select(*TRIP_STREAM_COLUMNS)
-        if store.exists(table):
-            trips = drop_stored_keys(trips, store.read(table), "id_viagem")
-            store.append(table, trips, sources=[marker])
-        else:
-            store.replace(table, trips, sources=[marker])
+        add_new_trips(store, table, trips, [marker])
     return store.read_sources(table, [marker])
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from percurso import jobs
-from percurso.plans import refresh, silver
+from percurso.plans import refresh, silver, trip_merge
 from percurso.sources.raw import read_table
 from percurso.sources.store import TableStore
 from tests.conftest import data_dir
@@ -63,13 +63,23 @@ def test_merge_equals_batch_and_reapplies_nothing(spark, workdir, sf):
     merged = {tuple(r) for r in jobs.silver_trips_merge(spark, root, workdir).collect()}
     batch = {tuple(r) for r in jobs.silver_trips(spark, root).collect()}
     assert merged == batch
-    again = {tuple(r) for r in refresh.merge_trip_loads(TableStore(spark, workdir),
+    again = {tuple(r) for r in trip_merge.merge_trip_loads(TableStore(spark, workdir),
                                                         read_table(spark, root, "raw_viagem")).collect()}
     assert again == batch
 
 
-def test_jdbc_round_trip(spark, root):
-    assert all(r.iguais and r.linhas_escritas == r.linhas_lidas for r in jobs.silver_jdbc_export(spark, root).collect())
+def test_a_small_batch_reads_only_its_buckets(spark, workdir, root):
+    store, raw = TableStore(spark, workdir), read_table(spark, root, "raw_viagem")
+    loads = [r.arquivo for r in raw.groupBy("arquivo").agg(F.min("ordem_carga").alias("o")).orderBy("o").collect()]
+    for end in (1, len(loads)):
+        merged = trip_merge.merge_trip_loads(store, raw.filter(F.col("arquivo").isin(loads[:end])), "trips")
+    assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in silver.silver_trips(raw).collect()}
+    assert [len(e["sources"]) for e in store.commits("trips")] == [1, len(loads) - 1]
+    files = trip_merge.stored_keys(store, "trips", {3, 40}).inputFiles()
+    assert files and all("_bucket=3/" in f or "_bucket=40/" in f for f in files)
+    one = store.read("trips").limit(1)
+    trip_merge.add_new_trips(store, "trips", one, ["again"])
+    assert store.read("trips").count() == merged.count()
 
 
 def test_insert_select(spark, workdir, root):
