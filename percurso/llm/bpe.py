@@ -24,6 +24,7 @@ from percurso.llm.map_texts import map_texts
 from percurso.llm.tokens import PATTERN
 
 REMEMBERED = 600_000
+LONGEST_REMEMBERED = 100
 LEAF = 256
 
 
@@ -90,8 +91,8 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class BytePairCodec:
     """Encodes texts by a table of ranks and decodes ids back to bytes.
 
-    Pieces repeat, so their ids are remembered, up to a fixed number of pieces. When that many are
-    known, only those met since the last such moment stay.
+    Pieces repeat, so their ids are remembered, up to a fixed number of pieces of a bounded length. When
+    that many are known, only those met since the last such moment stay.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
@@ -109,7 +110,8 @@ class BytePairCodec:
         if ids is None:
             merged = merge_piece(piece.encode("utf-8", "replace"), self.ranks)
             ids = pack(f"<{len(merged)}I", *merged)
-        self.known[piece] = ids
+        if len(piece) <= LONGEST_REMEMBERED:
+            self.known[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

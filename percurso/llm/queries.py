@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from percurso.config import scratch_root
+from percurso.config import checkpoint_dir
 from percurso.llm import (bpe, collocations, fingerprints, hard_negatives as negatives, line_dedup, near_dedup, packing, quality_model, quality_rules,
                           simhash, token_counts, toxicity, url_filter)
 from percurso.llm.labelled import remainder
@@ -84,9 +84,12 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a window of 1,024 tokens."""
-    counts = token_counts.count_tokens(documents(spark, root), tokenizer_file("byte_bpe_50k.json"),
-                                       scratch_root(spark, "token-cache"))
+    """Bytes and tokens of every document, and whether it exceeds a window of 1,024 tokens.
+
+    Counts stay in one folder beside the session's checkpoints, so a later run encodes only new texts.
+    """
+    cache = f"{checkpoint_dir(spark).rstrip('/').rsplit('/', 1)[0]}/percurso-token-counts"
+    counts = token_counts.count_tokens(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

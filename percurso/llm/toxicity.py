@@ -28,7 +28,6 @@ from percurso.llm.labelled import labelled_sample
 from percurso.llm.map_texts import map_texts
 
 SAMPLE = 20_000
-TERMS = 5_000
 CERTAINTY = 14.0
 PRIOR = 0.01
 BEGINNINGS = (4, 5, 6)
@@ -41,9 +40,10 @@ def top_segments(steps: Iterable[tuple[int, int, float]]) -> list[tuple[int, int
 
     Each kept segment remembers the running total before it and at its end. A new positive step
     joins the nearest earlier segment that began lower, if that makes a better whole, and
-    otherwise stands alone.
+    otherwise stands alone. It then remembers that earlier segment, so a later search skips
+    all between the two, none of which began lower.
     """
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for start, end, gain in steps:
         before, total = total, total + gain
@@ -53,13 +53,13 @@ def top_segments(steps: Iterable[tuple[int, int, float]]) -> list[tuple[int, int
         while True:
             at = len(kept) - 1
             while at >= 0 and kept[at][2] >= low:
-                at -= 1
+                at = kept[at][4]
             if at < 0 or kept[at][3] >= total:
                 break
             start, low = kept[at][0], kept[at][2]
             del kept[at:]
-        kept.append((start, end, low, total))
-    return [(start, end, high - low) for start, end, low, high in kept]
+        kept.append((start, end, low, total, at))
+    return [(start, end, high - low) for start, end, low, high, _ in kept]
 
 
 @dataclass
@@ -98,7 +98,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.slope * np.log1p(evidence) + self.offset))))
 
 
-def learn_terms(labelled: DataFrame, terms: int = TERMS) -> tuple[dict[str, float], dict[str, float]]:
+def learn_terms(labelled: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
     """Scores of the terms that mark toxic documents, and their share of terms in other ones.
 
     A term is a word or the first 4, 5 or 6 letters of one, so inflected forms count together. A term
@@ -121,7 +121,7 @@ def learn_terms(labelled: DataFrame, terms: int = TERMS) -> tuple[dict[str, floa
             + F.col("other") * F.log(F.greatest("other", F.lit(1)) / (both * (1 - share))))
     marked = (counts.withColumn("odds", odds).filter("odds > 0").withColumn("certainty", gain)
               .filter(F.col("certainty") >= CERTAINTY)
-              .orderBy(F.desc("certainty"), "term").limit(terms).collect()) if toxic and other else []
+              .collect()) if toxic and other else []  # few: each must stand out in a bounded sample
     return {r.term: r.odds for r in marked}, {
         r.term: (r.other + PRIOR * (r.toxic + r.other)) / (other + every) for r in marked}
 

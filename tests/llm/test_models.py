@@ -1,6 +1,8 @@
 """Learned filters: held-out accuracy, exact counts, and small invented cases."""
 
+import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -47,7 +49,31 @@ def test_toxicity_on_held_out_documents(corpus, odd):
     assert toxicity.train(docs.limit(0), labels.limit(0)).terms == {}
 
 
-def test_top_segments_equal_brute_force():
+def maximal_segments(steps, start=0):
+    """The best segment (the shortest, then first), then those left and right of it."""
+    totals = [(sum(steps[i:j]), i - j, -i) for i in range(len(steps)) for j in range(i + 1, len(steps) + 1)]
+    if not totals or max(totals)[0] <= 0:
+        return []
+    best, size, begin = max(totals)
+    begin, end = -begin, -begin - size
+    return maximal_segments(steps[:begin], start) + [(start + begin, start + end, best)] + maximal_segments(steps[end:], start + end)
+
+
+def test_segments_of_random_steps_equal_brute_force():
+    rng = random.Random(7)
+    for _ in range(300):
+        steps = [float(rng.randrange(-9, 10)) + rng.random() / 8 for _ in range(rng.randrange(25))]
+        found = toxicity.top_segments([(i, i + 1, x) for i, x in enumerate(steps)])
+        assert [(a, b, pytest.approx(total)) for a, b, total in found] == maximal_segments(steps)
+
+
+def test_segments_of_a_very_long_text_take_linear_time():
+    steps = [(i, i + 1, 2.0 if i % 2 else -3.0) for i in range(400_000)]
+    began = time.process_time()
+    assert len(toxicity.top_segments(steps)) == 200_000 and time.process_time() - began < 10
+
+
+def test_top_segments_of_a_textbook_case():
     steps = [4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]  # a textbook case with three maximal segments
     found = toxicity.top_segments([(i, i + 1, float(x)) for i, x in enumerate(steps)])
     assert found == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
