@@ -20,7 +20,7 @@ Defined results: a null text is empty; a null language is ``und``; repeated rows
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,22 +42,54 @@ BREAKS = b".,;:!?\n\v\f\r"
 BREAK = b"\xff"  # stands for any of them; UTF-8 has no such byte
 PLAIN = bytes.maketrans(BREAKS + b"\t", BREAK * len(BREAKS) + b" ")
 CHUNK = 1 << 20
-REMEMBERED = 500_000
+AT_ONCE = 3_000_000
 BITMAP = 1 << 26
 
 
-class Memory(dict):
-    """A dictionary that works out missing values and forgets all of them when it grows too large."""
+class Vocabulary(dict):
+    """Numbers for words from 1 on, in the order they are met; 0 for breaks and for words that aren't ``kept``."""
 
-    def __init__(self, work_out: Callable):
-        super().__init__()
-        self.work_out = work_out
+    def __init__(self, kept: Callable[[bytes], bool]):
+        super().__init__({BREAK: 0})
+        self.kept = kept
+        self.words = [b""]
 
-    def __missing__(self, key: object) -> object:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = value = self.work_out(key)
-        return value
+    def __missing__(self, word: bytes) -> int:
+        number = 0
+        if self.kept(word):
+            number = len(self.words)
+            self.words.append(word)
+        self[word] = number
+        return number
+
+
+def marked(bitmap: np.ndarray, lang: str, phrases: list[bytes]) -> np.ndarray:
+    """Which of ``phrases`` have their bit set in a ``hash_bitmap``."""
+    seed = xxh64_intdigest(lang.encode(), 42)
+    place = np.array([xxh64_intdigest(p, seed) for p in phrases], dtype=np.uint64) % np.uint64(BITMAP)
+    return (bitmap[place // np.uint64(64)] >> place % np.uint64(64) & np.uint64(1)).astype(bool)
+
+
+def tally(numbers: np.ndarray, words: list[bytes], size: int, pair_state: Callable[[list[bytes]], np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+    """Distinct phrases of ``size`` words in a row of word ``numbers`` and their counts; none spans a 0.
+
+    For phrases of three words, ``pair_state`` says of pairs whether they may be part of one (1) and are open (2).
+    """
+    if size == 1:
+        counts = np.bincount(numbers, minlength=1)
+        counts[0] = 0
+        found = np.flatnonzero(counts)
+        return [words[i] for i in found.tolist()], counts[found]
+    first, last = numbers[:-1], numbers[1:]
+    pairs = np.where((first > 0) & (last > 0), first << 32 | last, 0)
+    codes, place, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+    names = [words[code >> 32] + b" " + words[code & 0xFFFFFFFF] for code in codes.tolist()]
+    if size == 2:
+        return names[codes[:1].tolist() == [0]:], counts[codes > 0]
+    state = np.where(codes > 0, pair_state(names), 0)[place]
+    at = np.flatnonzero((state[:-1] > 0) & (state[1:] > 0) & (state[:-1] + state[1:] > 2))
+    codes, counts = np.unique(place[at] << 32 | numbers[at + 2], return_counts=True)
+    return [names[code >> 32] + b" " + words[code & 0xFFFFFFFF] for code in codes.tolist()], counts
 
 
 def hash_bitmap(phrases: DataFrame) -> np.ndarray:
@@ -83,52 +115,34 @@ def count_phrases(docs: DataFrame, size: int, frequent: np.ndarray | None = None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_known, pairs_known, pairs_open = (m if m is None else m.value for m in maps)
-        tallies: dict[str, Counter] = defaultdict(Counter)
-
-        def has(bitmap: np.ndarray, lang: int, phrase: bytes) -> bool:
-            place = xxh64_intdigest(phrase, lang) % BITMAP
-            return bool(int(bitmap[place // 64]) >> place % 64 & 1)
-
-        def word_kept(lang: int) -> Memory:
-            return Memory(lambda w: None if w == BREAK or words_known is not None and not has(words_known, lang, w) else w)
-
-        def pair_state(lang: int) -> Memory:
-            def state(pair: tuple) -> int:
-                if None in pair or not has(pairs_known, lang, phrase := b" ".join(pair)):
-                    return 0
-                return 2 if has(pairs_open, lang, phrase) else 1
-            return Memory(state)
-
-        seeds = Memory(lambda lang: xxh64_intdigest(lang.encode(), 42))
-        kept, states = Memory(lambda lang: word_kept(seeds[lang])), Memory(lambda lang: pair_state(seeds[lang]))
-
-        def counted() -> pa.RecordBatch:
-            rows = [(lang, phrase if size == 1 else b" ".join(phrase), n) for lang, tally in tallies.items()
-                    for phrase, n in tally.items() if phrase and (size == 1 or None not in phrase)]
-            tallies.clear()
-            langs, phrases, numbers = zip(*rows) if rows else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                               pa.array(numbers, pa.int64())], names=["lang", "phrase", "n"])
-
+        vocabularies: dict[str, Vocabulary] = {}
+        read: dict[str, list[np.ndarray]] = defaultdict(list)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, parts in read.items():
+                phrases, counts = tally(np.concatenate(parts), vocabularies[lang].words, size, lambda pairs: (
+                    marked(pairs_known, lang, pairs) * (1 + marked(pairs_open, lang, pairs))))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                                  pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+            read.clear()
+            vocabularies.clear()
+
+        waiting = 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data, at = text.as_py().encode("utf-8", "replace").lower().translate(PLAIN), 0
                 while at < len(data):
                     cut = data.find(BREAK, at + CHUNK)
                     end = cut if cut >= 0 else len(data)
-                    words = list(map(kept[lang].__getitem__, data[at:end].replace(BREAK, b" " + BREAK + b" ").split()))
-                    at = end
-                    if size == 1:
-                        tallies[lang].update(words)
-                    elif size == 2:
-                        tallies[lang].update(zip(words, words[1:]))
-                    else:
-                        state = list(map(states[lang].__getitem__, zip(words, words[1:])))
-                        tallies[lang].update([(a, b, c) for a, b, c, x, y in zip(words, words[1:], words[2:], state, state[1:])
-                                              if x and y and x + y > 2])
-                    if sum(map(len, tallies.values())) >= REMEMBERED:
-                        yield counted()
-        yield counted()
+                    words = data[at:end].replace(BREAK, b" " + BREAK + b" ").split() + [BREAK]
+                    if lang not in vocabularies:
+                        vocabularies[lang] = Vocabulary(lambda w, lang=lang: words_known is None or marked(words_known, lang, [w])[0])
+                    read[lang].append(np.fromiter(map(vocabularies[lang].__getitem__, words), np.int64, len(words)))
+                    at, waiting = end, waiting + len(words)
+                    if waiting >= AT_ONCE:
+                        yield from counted()
+                        waiting = 0
+        yield from counted()
 
     return (docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, n long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))

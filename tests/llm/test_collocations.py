@@ -44,8 +44,8 @@ def test_whole_corpus_equals_brute_force(spark, sf):
 
 @pytest.mark.parametrize("top", [3, 40])
 def test_growth_settles_every_place_and_tie(spark, monkeypatch, top):
-    """Invented texts with many ties; small memories, so that tasks hand over counts often."""
-    for name, value in (("REMEMBERED", 50), ("CHUNK", 30)):
+    """Invented texts with many ties; small chunks, so that tasks hand over counts often."""
+    for name, value in (("AT_ONCE", 50), ("CHUNK", 30)):
         monkeypatch.setattr(collocations, name, value)
     rng = random.Random(top)
     words = [a + b for a in "aeiou" for b in ("b", "É", "D", "x\\")]
