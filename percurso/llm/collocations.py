@@ -63,11 +63,25 @@ class Vocabulary(dict):
         return number
 
 
-def marked(bitmap: np.ndarray, lang: str, phrases: list[bytes]) -> np.ndarray:
-    """Which of ``phrases`` have their bit set in a ``hash_bitmap``."""
+def places(lang: str, phrases: list[bytes]) -> np.ndarray:
+    """Where a ``hash_bitmap`` has the bits of ``phrases``."""
     seed = xxh64_intdigest(lang.encode(), 42)
-    place = np.array([xxh64_intdigest(p, seed) for p in phrases], dtype=np.uint64) % np.uint64(BITMAP)
-    return (bitmap[place // np.uint64(64)] >> place % np.uint64(64) & np.uint64(1)).astype(bool)
+    return np.array([xxh64_intdigest(p, seed) for p in phrases], dtype=np.uint64) % np.uint64(BITMAP)
+
+
+def marked(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bitmap[at // np.uint64(64)] >> at % np.uint64(64) & np.uint64(1)).astype(bool)
+
+
+def word_test(bitmap: np.ndarray | None, lang: str) -> Callable[[bytes], bool]:
+    """Tells of single words whether ``bitmap`` has them; without one, all count."""
+    seed = xxh64_intdigest(lang.encode(), 42)
+
+    def test(word: bytes) -> bool:
+        at = xxh64_intdigest(word, seed) % BITMAP
+        return bool(int(bitmap[at // 64]) >> at % 64 & 1)
+
+    return test if bitmap is not None else lambda word: True
 
 
 def tally(numbers: np.ndarray, words: list[bytes], size: int, pair_state: Callable[[list[bytes]], np.ndarray]) -> tuple[list[bytes], np.ndarray]:
@@ -121,7 +135,7 @@ def count_phrases(docs: DataFrame, size: int, frequent: np.ndarray | None = None
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, parts in read.items():
                 phrases, counts = tally(np.concatenate(parts), vocabularies[lang].words, size, lambda pairs: (
-                    marked(pairs_known, lang, pairs) * (1 + marked(pairs_open, lang, pairs))))
+                    marked(pairs_known, at := places(lang, pairs)) * (1 + marked(pairs_open, at))))
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
                                                   pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
             read.clear()
@@ -136,7 +150,7 @@ def count_phrases(docs: DataFrame, size: int, frequent: np.ndarray | None = None
                     end = cut if cut >= 0 else len(data)
                     words = data[at:end].replace(BREAK, b" " + BREAK + b" ").split() + [BREAK]
                     if lang not in vocabularies:
-                        vocabularies[lang] = Vocabulary(lambda w, lang=lang: words_known is None or marked(words_known, lang, [w])[0])
+                        vocabularies[lang] = Vocabulary(word_test(words_known, lang))
                     read[lang].append(np.fromiter(map(vocabularies[lang].__getitem__, words), np.int64, len(words)))
                     at, waiting = end, waiting + len(words)
                     if waiting >= AT_ONCE:
