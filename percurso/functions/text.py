@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +36,19 @@ def fold_accents(c: Column) -> Column:
     return F.lower(F.translate(c, ACCENTED, UNACCENTED))
 
 
+@cache
+def accented_letters() -> tuple[str, str]:
+    """Every letter that Unicode writes as a plain letter with marks, and the plain letters, position by position."""
+    parts = {c: unicodedata.normalize("NFD", c) for c in map(chr, range(0xC0, 0x2000))}
+    marked = {c: p[0] for c, p in parts.items() if len(p) > 1 and all(map(unicodedata.combining, p[1:]))}
+    return "".join(marked), "".join(marked.values())
+
+
+def fold_case_and_accents(c: Column | str) -> Column:
+    """Lower case without accents, in any alphabet; other letters and signs (``æ``, ``º``) stay as they are."""
+    return F.lower(F.regexp_replace(F.translate(c, *accented_letters()), r"\p{M}+", ""))
+
+
 def fold_name(c: Column) -> Column:
     """Fold a cleaned header into a column name: no accents, lower case, ``_`` runs."""
     out = F.regexp_replace(fold_accents(c), "[^a-z0-9]+", "_")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from percurso.functions.keys import coerce_key
+from percurso.functions.text import fold_case_and_accents
 from percurso.operators.ranking import exact_rank, half_up_mean, top_k
 
 MONEY = "decimal(38,2)"
@@ -43,7 +44,7 @@ def top5_agencies_folded(trips: DataFrame, k: int = 5) -> DataFrame:
 
     Each group is labelled by its smallest member text; white space still matters.
     """
-    groups = trips.groupBy(F.collate("nome_orgao_superior", "UNICODE_CI_AI").alias("_folded")).agg(
+    groups = trips.groupBy(fold_case_and_accents("nome_orgao_superior").alias("_folded")).agg(
         F.min("nome_orgao_superior").alias("nome_orgao_superior"),
         F.sum("valor_total").cast(MONEY).alias("custo_total"))
     return top_k(groups, "custo_total", "nome_orgao_superior", k).select(

@@ -57,6 +57,13 @@ def test_any_accent_folds(spark):
     assert [int(r.custo_total) for r in top5_agencies_folded(trips).collect()] == [3, 1]
 
 
+def test_signs_that_only_look_alike_stay_apart(spark):
+    names = ["1º", "1o", "x²", "x2", "Æ"]
+    trips = spark.createDataFrame([(n,) for n in names], "nome_orgao_superior string").withColumn(
+        "valor_total", F.lit(1).cast("decimal(12,2)"))
+    assert {r.nome_orgao_superior for r in top5_agencies_folded(trips).collect()} == set(names)
+
+
 def test_one_costly_trip_among_equal_ones_is_flagged(spark):
     trips = spark.range(50).select(
         F.col("id").cast("string").alias("id_viagem"), F.lit("A").alias("nome_orgao_superior"), F.lit(2).alias("duracao_dias"),
