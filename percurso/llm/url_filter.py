@@ -6,8 +6,9 @@ title) becomes a wildcard. So does a common one whose pages are labelled like th
 its sibling branches, which merges the branches. What is left are templates like ``/forum/*``; a
 template is rejected if its labelled pages are poor, after smoothing towards its host and all hosts.
 
-Each level of the tree is one aggregation over (host, template so far, segment), and hot hosts are
-split in joins. Templates look at ``LEVELS`` segments; what follows is one more wildcard.
+Each level of the tree is one aggregation over (host, template so far, segment), and hot hosts and
+segments are split in joins. The tree grows until no template has both good and poor pages with a
+further segment, since only such pages can be told apart; segments beyond that are wildcards.
 
 Defined results: a null url, or one without ``://``, has an empty host and path, fits no rule and
 is judged with all others like it. Repeated rows each get their verdict.
@@ -22,7 +23,6 @@ from percurso.frames import stored
 from percurso.operators.joins import salted_join
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LEVELS = 4
 MIN_PAGES = 20
 DIFFERENT = 3.0
 SMOOTHING = 10.0
@@ -46,27 +46,35 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
     return rule, verdict
 
 
+def own_branches(branch: DataFrame, parent: DataFrame) -> DataFrame:
+    """Branches (``host``, ``template``, ``segment``) labelled unlike their siblings, which stay apart."""
+    others, other_poor = F.col("all_labelled") - F.col("labelled"), F.col("all_poor") - F.coalesce("poor", F.lit(0))
+    share = F.col("all_poor") / F.col("all_labelled")
+    spread = F.sqrt(share * (1 - share) * (1 / F.col("labelled") + 1 / others))
+    return (salted_join(branch.filter(F.col("n") >= MIN_PAGES), parent, ["host", "template"], spread=["segment"])
+            .filter((F.col("labelled") > 0) & (others > 0))
+            .filter(F.abs(F.col("poor") / F.col("labelled") - other_poor / others) > DIFFERENT * spread)
+            .select("host", "template", "segment", F.lit(True).alias("own")))
+
+
 def path_templates(pages: DataFrame) -> DataFrame:
-    """Add ``template`` to ``pages`` (``page``, ``host``, ``path``, ``poor``: 1, 0, or null if unlabelled)."""
+    """Add ``template`` to ``pages`` (``page_id``, ``host``, ``path``, ``poor``: 1, 0, or null if unlabelled)."""
     placed = pages.withColumn("segments", F.split("path", "/")).withColumn("template", F.lit(""))
-    for level in range(1, LEVELS + 1):
-        placed = placed.withColumn("segment", F.get("segments", F.lit(level)))
-        branch = (placed.filter(F.col("segment").isNotNull()).groupBy("host", "template", "segment")
-                  .agg(F.count(F.lit(1)).alias("n"), F.count("poor").alias("labelled"), F.sum("poor").alias("poor")))
+    level = 1
+    while True:
+        further = placed.filter(F.size("segments") > level).withColumn("segment", F.get("segments", F.lit(level)))
+        branch = stored(further.groupBy("host", "template", "segment").agg(
+            F.count(F.lit(1)).alias("n"), F.count("poor").alias("labelled"), F.sum("poor").alias("poor")), "branches")
         parent = branch.groupBy("host", "template").agg(
-            F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("poor").alias("all_poor"))
-        others, other_poor = F.col("all_labelled") - F.col("labelled"), F.col("all_poor") - F.coalesce("poor", F.lit(0))
-        share = F.col("all_poor") / F.col("all_labelled")
-        spread = F.sqrt(share * (1 - share) * (1 / F.col("labelled") + 1 / others))
-        own = (salted_join(branch.filter(F.col("n") >= MIN_PAGES), parent, ["host", "template"], spread=["segment"])
-               .filter((F.col("labelled") > 0) & (others > 0))
-               .filter(F.abs(F.col("poor") / F.col("labelled") - other_poor / others) > DIFFERENT * spread)
-               .select("host", "template", "segment", F.lit(True).alias("own")))
-        named = placed.join(own, ["host", "template", "segment"], "left")
-        placed = stored(named.withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-            F.concat("template", F.lit("/"), F.when(F.col("own"), F.col("segment")).otherwise(F.lit("*")))))
-            .drop("own", "segment"), "templates")
-    deeper = F.when(F.size("segments") > LEVELS + 1, F.lit("/*")).otherwise(F.lit(""))
+            F.sum("labelled").alias("all_labelled"), F.sum("poor").alias("all_poor")).filter("0 < all_poor AND all_poor < all_labelled")
+        if parent.isEmpty():
+            break
+        named = salted_join(further, own_branches(branch, parent), ["host", "template", "segment"], how="left", spread=["page_id"])
+        grown = F.concat("template", F.lit("/"), F.when(F.col("own"), F.col("segment")).otherwise(F.lit("*")))
+        placed = stored(named.withColumn("template", grown).select(placed.columns).unionByName(
+            placed.filter(F.size("segments") <= level)), "templates")
+        level += 1
+    deeper = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - level, F.lit(0)))
     return placed.withColumn("template", F.concat("template", deeper)).drop("segments")
 
 

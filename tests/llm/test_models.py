@@ -134,3 +134,16 @@ def test_small_sections_are_judged_alone(spark):
     labelled = pages.select("page_id", F.expr("int(page_id % 25 = 0)").alias("poor"))
     blocked = url_filter.judge_urls(pages, {}, labelled).filter("verdict = 'block'").select("page_id").collect()
     assert {r.page_id for r in blocked} == set(range(0, 1000, 25))
+
+
+def test_deep_sections_of_a_busy_host_are_told_apart(spark):
+    # invented addresses: the seventh segment alone tells good pages from poor ones; others are odd
+    rows = [(i, f"http://a.org/1/2/3/4/5/6/{'spam' if i % 2 else 'news'}/{i}") for i in range(400)]
+    rows += [(1000, "http://a.org" + "/x" * 3000), (1001, None), (1001, None), (None, "http://a.org/1/2")]
+    pages = spark.createDataFrame([(i, u, "extra") for i, u in rows], "page_id long, url string, template string")
+    labelled = pages.filter("page_id < 300").select("page_id", F.expr("int(page_id % 2)").alias("poor"))
+    got = url_filter.judge_urls(pages, {}, labelled).collect()
+    assert len(got) == len(rows)
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(1, 400, 2))
+    assert {r.template for r in got if r.page_id == 1} == {"/*/*/*/*/*/*/spam/*"}
+    assert url_filter.judge_urls(pages.limit(0), {}, labelled).isEmpty()
