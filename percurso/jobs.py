@@ -413,7 +413,7 @@ def silver_insert_select(spark: SparkSession, root: str, out: str | None = None,
 
 
 def trip_cost_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return outliers.trip_cost_outliers(_trips(spark, root), _legs(spark, root))
+    return outliers.trip_cost_outliers(_trips(spark, root), _legs(spark, root, keep_load_order=True))
 
 
 def agency_name_matching(spark: SparkSession, root: str) -> DataFrame:

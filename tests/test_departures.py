@@ -15,6 +15,9 @@ from percurso.sources.store import TableStore
 from tests.conftest import data_dir
 
 
+LEGS = "id_viagem long, ordem_carga long, uf_destino string, destino string"
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = spark.range(2000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     rows = connected_components(edges).agg(F.count("v"), F.max("label")).first()
@@ -68,5 +71,21 @@ def test_one_costly_trip_among_equal_ones_is_flagged(spark):
     trips = spark.range(50).select(
         F.col("id").cast("string").alias("id_viagem"), F.lit("A").alias("nome_orgao_superior"), F.lit(2).alias("duracao_dias"),
         F.when(F.col("id") == 7, 1_000_000).otherwise(100).cast("decimal(12,2)").alias("valor_total"))
-    legs = spark.createDataFrame([], "id_viagem long")
+    legs = spark.createDataFrame([], LEGS)
     assert [r.id_viagem for r in trip_cost_outliers(trips, legs).filter("atipica").collect()] == ["7"]
+
+
+def test_trips_are_compared_with_those_to_the_same_city(spark):
+    # Made-up trips of one agency: P costs about 100, Q about 1000; trip 0 to P costs as much as one to Q.
+    cities = {i: "P" if i < 60 else "Q" for i in range(120)} | {i: f"small {i}" for i in range(120, 125)}
+    costs = {i: (100 if c == "P" else 1000) + i % 7 for i, c in cities.items()} | {0: 1000}
+    trips = spark.createDataFrame([(str(i), "A" if i else None, 2, c) for i, c in costs.items()] + [("900", "A", 2, 1000)],
+                                  "id_viagem string, nome_orgao_superior string, duracao_dias int, valor_total int")
+    legs = spark.createDataFrame([(i, i, "SP", c) for i, c in cities.items()]
+                                 + [(i, i + 2000, "RJ", "home") for i in cities], LEGS)
+    rows = {r.id_viagem: r for r in trip_cost_outliers(trips, legs).collect()}
+    assert len(rows) == len(costs) + 1
+    assert [i for i, r in rows.items() if r.atipica] == ["0"]
+    assert (rows["0"].grupo_pares, rows["0"].pares) == ("cidade", 60)
+    assert (rows["121"].grupo_pares, rows["121"].pares) == ("uf", 125)
+    assert (rows["900"].grupo_pares, rows["900"].pares) == ("orgao", 1)
