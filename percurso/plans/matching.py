@@ -10,6 +10,8 @@ from percurso.operators.ranking import top_k
 
 # Short connecting words that writers add, drop or swap in agency and city names.
 CONNECTIVES = ("a", "as", "o", "os", "da", "das", "de", "do", "dos", "e")
+# Shorter words, such as numbers and state codes, tell agencies apart by one letter; longer ones are misspelt.
+MISSPELT_LENGTH = 5
 
 
 def name_key(c) -> F.Column:
@@ -31,6 +33,27 @@ def _canonical(variants: DataFrame, group: str) -> DataFrame:
     return variants.join(best, group)
 
 
+def _without_one_letter(keys: DataFrame) -> DataFrame:
+    """Every key with ``forma``: the key itself, and the key without each of its letters."""
+    shorter = F.expr("transform(sequence(1, length(chave)), i -> concat(left(chave, i - 1), substr(chave, i + 1)))")
+    return keys.withColumn("forma", F.explode(F.array_distinct(F.concat(F.array("chave"), shorter))))
+
+
+def misspelt_agencies(keys: DataFrame) -> DataFrame:
+    """For spelling keys without a code, the coded agency whose key is one letter away (``_near``).
+
+    Two keys that differ in one letter become equal once each loses at most one, so an
+    equi-join finds every pair and nothing else needs comparing. Ties go to the smallest key.
+    """
+    forms = _without_one_letter(keys.filter("chave <> ''"))
+    known = forms.filter(F.col("grupo").startswith("codigo:")).select("forma", F.col("chave").alias("certa"), F.col("grupo").alias("_near"))
+    unknown = forms.filter(~F.col("grupo").startswith("codigo:")).select("forma", "chave")
+    changed = F.concat(F.array_except(F.split("chave", " "), F.split("certa", " ")), F.array_except(F.split("certa", " "), F.split("chave", " ")))
+    return (unknown.join(known, "forma").filter(F.levenshtein("chave", "certa") == 1)
+            .filter(F.forall(changed, lambda w: F.length(w) >= MISSPELT_LENGTH))
+            .groupBy("chave").agg(F.min_by("_near", F.struct("certa", "_near")).alias("_near")))
+
+
 def agency_variants(trips_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
     """Agency name variants grouped by agency code when known, else by spelling key.
 
@@ -38,7 +61,8 @@ def agency_variants(trips_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
     the smallest code); names
     sharing a code are one agency whatever their spelling, and names never seen with a
     code fall back to their spelling key. Paying agency names
-    from payments join through the spelling key.
+    from payments join through the spelling key, or through one that differs in a single
+    letter of a longer word. Names with different codes always stay apart.
     """
     names = trips_raw.select(F.col("nome_do_orgao_superior").alias("variante"),
                              F.col("codigo_do_orgao_superior").alias("codigo"))
@@ -55,6 +79,9 @@ def agency_variants(trips_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
     grouped = (keyed.join(by_key_code, "chave", "left")
                .withColumn("grupo", F.coalesce(F.concat(F.lit("codigo:"), F.coalesce("codigo", "_code")),
                                                F.concat(F.lit("chave:"), F.col("chave")))))
+    near = misspelt_agencies(grouped.select("chave", "grupo").distinct())
+    grouped = grouped.join(near, "chave", "left").withColumn(
+        "grupo", F.when(F.col("grupo").startswith("codigo:"), F.col("grupo")).otherwise(F.coalesce("_near", "grupo")))
     return _canonical(grouped.select("variante", "ocorrencias", "chave", "grupo"), "grupo").withColumn(
         "tipo", F.lit("orgao"))
 

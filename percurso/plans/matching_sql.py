@@ -1,6 +1,6 @@
 """Equivalent SQL (DuckDB dialect) for the name matching."""
 
-from percurso.plans.matching import CONNECTIVES
+from percurso.plans.matching import CONNECTIVES, MISSPELT_LENGTH
 
 
 def name_key_sql(col: str) -> str:
@@ -28,10 +28,20 @@ NAME_MATCHES_SQL = f"""WITH named AS (
   SELECT *, {name_key_sql('variante')} AS chave FROM counted
 ), by_key AS (
   SELECT chave, min(codigo) AS code FROM keyed WHERE codigo IS NOT NULL GROUP BY chave
-), agencies AS (
+), grouped AS (
   SELECT k.variante, k.ocorrencias, k.chave,
          coalesce('codigo:' || coalesce(k.codigo, b.code), 'chave:' || k.chave) AS grupo
   FROM keyed k LEFT JOIN by_key b USING (chave)
+), near AS (
+  SELECT u.chave, arg_min(c.grupo, (c.chave, c.grupo)) AS grupo
+  FROM (SELECT DISTINCT chave FROM grouped WHERE grupo NOT LIKE 'codigo:%') u
+  JOIN (SELECT DISTINCT chave, grupo FROM grouped WHERE grupo LIKE 'codigo:%') c ON levenshtein(u.chave, c.chave) = 1
+  WHERE len(list_filter(string_split(u.chave, ' '), lambda w: length(w) < {MISSPELT_LENGTH} AND NOT list_contains(string_split(c.chave, ' '), w))) = 0
+    AND len(list_filter(string_split(c.chave, ' '), lambda w: length(w) < {MISSPELT_LENGTH} AND NOT list_contains(string_split(u.chave, ' '), w))) = 0
+  GROUP BY u.chave
+), agencies AS (
+  SELECT g.variante, g.ocorrencias, g.chave, CASE WHEN g.grupo LIKE 'codigo:%' THEN g.grupo ELSE coalesce(n.grupo, g.grupo) END AS grupo
+  FROM grouped g LEFT JOIN near n USING (chave)
 ), agency_canon AS ({_canonical_sql('agencies')}
 ), cities AS (
   SELECT origem_cidade AS variante FROM raw_trecho UNION ALL SELECT destino_cidade FROM raw_trecho

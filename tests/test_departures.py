@@ -9,7 +9,7 @@ from percurso.operators.graph import connected_components
 from percurso.operators.joins import salted_join
 from percurso.operators.ranking import exact_rank
 from percurso.plans.gold import top5_agencies_folded
-from percurso.plans.matching import name_key
+from percurso.plans.matching import agency_variants, name_key
 from percurso.plans.outliers import trip_cost_outliers
 from percurso.sources.store import TableStore
 from tests.conftest import data_dir
@@ -89,3 +89,18 @@ def test_trips_are_compared_with_those_to_the_same_city(spark):
     assert (rows["0"].grupo_pares, rows["0"].pares) == ("cidade", 60)
     assert (rows["121"].grupo_pares, rows["121"].pares) == ("uf", 125)
     assert (rows["900"].grupo_pares, rows["900"].pares) == ("orgao", 1)
+
+
+def test_a_misspelt_agency_joins_its_group_and_real_ones_stay_apart(spark):
+    # Made-up agencies and misspellings.
+    trips = spark.createDataFrame([("Ministério da Saúde", "1"), ("Ministério da Saúda", "2"), ("Tribunal Regional 1", "3"),
+                                   ("Universidade do Norte", "4"), (None, None)],
+                                  "nome_do_orgao_superior string, codigo_do_orgao_superior string")
+    paid = ["Minstério da Saúde", "Tribunal Regional 2", "UNIVERSIDADE DO NORTEE", "Universidade do Nordeste", "", None]
+    payments = spark.createDataFrame([(n,) for n in paid], "nome_do_orgao_pagador string")
+    groups = {r.variante: r.grupo for r in agency_variants(trips, payments).collect()}
+    assert groups == {
+        "Ministério da Saúde": "codigo:1", "Minstério da Saúde": "codigo:1", "Ministério da Saúda": "codigo:2",
+        "Tribunal Regional 1": "codigo:3", "Tribunal Regional 2": "chave:tribunal regional 2",
+        "Universidade do Norte": "codigo:4", "UNIVERSIDADE DO NORTEE": "codigo:4",
+        "Universidade do Nordeste": "chave:universidade nordeste", "": "chave:"}
