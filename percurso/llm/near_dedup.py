@@ -8,20 +8,19 @@ A text is a sequence of five-word runs, each numbered by its occurrence, so all
 2. **Copies.** Texts with the same words collapse to the smallest id before anything is compared.
 3. **Candidates.** In every group of texts with a common sketch value, each text is compared with one
    leader: first the text with most ties, then, among texts that are still apart, one drawn anew
-   for each group, until a round finds no new link. So a group of n near copies costs about n
+   for each group, until a round links few texts. So a group of n near copies costs about n
    comparisons a round, never all its pairs.
-   Then the texts of groups that still hold several classes meet once more through their rarest runs.
-   Of two texts that are alike enough, so few runs can differ that they must share one of those.
-   Where few texts share a run, all meet; where many do, it belongs to a template, and each meets one
-   leader. So the work stays in proportion to the number of texts, however many share a template.
+   Then all texts that share a sketch value and are still in different classes meet, however many they are.
+   A checksum of each text's runs bounds from below how many runs two texts don't share; only pairs that it
+   can't rule out are verified. Such a bound never drops texts that are alike enough.
 4. **Verification.** Two texts are aligned run by run within a band around the diagonal. The runs
    aligned, divided by all runs of both texts, must reach ``similarity``.
 5. **Classes.** Connected components of the verified links, named by their smallest id.
 
 Leaders are compared only with texts that agree in at least three of the 16 sketches; the last step has no
-such bound. A pair is missed if one of its texts shares no sketch with a text of another class, or if all the
-rare runs it shares belong to templates and neither text is like a leader. A pair with a similarity of
-exactly 0.8 has no sketch in common with a probability of about 0.00001.
+such bound, and no group is too large for it. It takes time with the square of the classes in a group, but
+in blocks of bounded size, so neither memory nor a single task grows with the group. A pair is missed only if
+it has no sketch in common; with a similarity of exactly 0.8 the probability of that is about 0.00001.
 
 Defined results for odd rows: null and blank texts have the same (no) words, so they form one
 class; ids that are null are left out; rows with a repeated id count as one document of any of its
@@ -38,6 +37,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +52,9 @@ SIMILARITY = 0.8
 SKETCHES = 16
 RUNS_PER_SKETCH = 3
 SHARED_SKETCHES = 3
-RUN_BUCKETS = 1 << 18
-CROWD = 16
+FEW_LINKS = 0.01
+PARITY_WORDS = 32
+BLOCK = 1000
 
 
 def text_runs(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -136,67 +137,72 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, words:
     return both.select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")
 
 
-def run_counts(texts: DataFrame, words: int) -> np.ndarray:
-    """How often runs occur in ``texts``, added up in ``RUN_BUCKETS`` buckets by their hash."""
-    def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(RUN_BUCKETS, dtype=np.int64)
+def run_parities(texts: DataFrame, words: int) -> DataFrame:
+    """``doc``, the ``size`` of its runs and their ``parity``: a bit per bucket of hashes, set where it holds an odd number.
+
+    A bit in which two texts differ stands for at least one run that only one of them has.
+    """
+    bits = 64 * PARITY_WORDS
+
+    def parities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            runs = np.concatenate([text_runs(text, words) for text in batch["text"]] or [np.empty(0, np.uint64)])
-            total += np.bincount((runs % np.uint64(RUN_BUCKETS)).astype(np.int64), minlength=RUN_BUCKETS)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": used, "n": total[used]})
-
-    counted = (texts.select("text").mapInPandas(count_runs, "bucket long, n long")
-               .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
-    out = np.zeros(RUN_BUCKETS, dtype=np.int64)
-    out[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    return out
+            runs = [text_runs(text, words) for text in batch["text"]]
+            odd = [np.bincount((r % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 == 1 for r in runs]
+            yield pd.DataFrame({"doc": batch["doc"], "size": [len(r) for r in runs],
+                                "parity": [np.packbits(o).view(np.int64) for o in odd]})
 
+    return texts.select("doc", "text").mapInPandas(parities, "doc long, size long, parity array<long>")
 
-def rarest_runs(texts: DataFrame, similarity: float, words: int) -> DataFrame:
-    """The rarest runs of every text: ``doc``, ``run``, its ``place`` from the rarest on, and all runs' number ``size``.
 
-    A text shares at least ``similarity`` of its runs with any text that similar, so one more than
-    the others are enough to meet it. Any order that is the same for all texts would do; the
-    rarest first keeps the meetings few.
-    """
-    counts = run_counts(texts, words)
+def likely_pairs_of_blocks(blocks: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of a text in ``texts`` and one in ``others``, from different classes, that may be alike enough."""
+    fields = ("doc", "class", "size", "parity")
+
+    def of_row(texts: pa.ListArray, row: int) -> list[np.ndarray]:
+        rows = texts[row].values
+        return [(rows.field(f).flatten() if f == "parity" else rows.field(f)).to_numpy(zero_copy_only=False) for f in fields]
 
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen, sizes = [], []
-            for text in batch["text"]:
-                runs = text_runs(text, words)
-                order = np.lexsort((runs, counts[(runs % np.uint64(RUN_BUCKETS)).astype(np.int64)]))
-                chosen.append(runs[order[:len(runs) - int(np.ceil(similarity * len(runs) - 1e-6)) + 1]])
-                sizes.append(len(runs))
-            taken = [len(c) for c in chosen]
-            if sum(taken):
-                yield pd.DataFrame({"doc": np.repeat(batch["doc"].to_numpy(), taken), "run": np.concatenate(chosen).view(np.int64),
-                                    "place": np.concatenate([np.arange(n) for n in taken]), "size": np.repeat(sizes, taken)})
+            for row, main in enumerate(batch["main"].to_pylist()):
+                docs, classes, sizes, parity = of_row(batch["texts"], row)
+                parity, found = parity.reshape(len(docs), -1), []
+                others = of_row(batch["others"], row)
+                for doc, own, size, bits in zip(*others[:3], others[3].reshape(len(others[0]), -1)):
+                    most = (1 - similarity) / (1 + similarity) * (sizes + size) + 1e-6
+                    near = np.flatnonzero((classes != own) & ((classes == main) | (docs < doc)) & (np.abs(sizes - size) <= most))
+                    near = near[np.bitwise_count((parity[near] ^ bits).view(np.uint64)).sum(axis=1) <= most[near]]
+                    found.append(np.stack([np.minimum(docs[near], doc), np.maximum(docs[near], doc)]))
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(found, axis=1)], ["a", "b"])
 
-    return texts.select("doc", "text").mapInPandas(rarest, "doc long, run long, place long, size long")
+    return blocks.select("main", "texts", "others").mapInArrow(compare, "a long, b long")
 
 
-def pairs_apart(runs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a``, ``b``) from different classes that share one of their ``rarest_runs`` and may be alike enough.
+def pairs_apart(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
+    """All pairs (``a``, ``b``) from different classes that share a sketch value and may be alike enough.
 
-    Texts that share a run with at most ``CROWD`` others meet all of them. A run of more texts belongs to a template;
-    there each text meets one leader, the same one at all runs of the template, so n texts make about n pairs.
+    In each group, the texts outside its largest class meet all others. Both sides are cut into blocks of about
+    ``BLOCK`` texts, and every two blocks meet in a row of their own.
     """
-    placed = stored(runs.join(classes, "doc").withColumn("draw", F.xxhash64("doc")), "rarest-runs")
-    groups = stored(placed.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("draw", "doc")).alias("first"),
-                                              F.min("class").alias("low"), F.max("class").alias("high"))
-                    .filter("low < high").select("run", "n", F.col("first.doc").alias("leader")), "mixed-runs")
-    mixed = stored(salted_join(placed, groups, "run", spread=["doc"]), "runs-of-mixed-groups")
-    columns = ["doc", "class", "place", "size"]
-    partners = mixed.filter((F.col("n") <= CROWD) | (F.col("doc") == F.col("leader"))).select(
-        "run", *(F.col(c).alias(f"other_{c}") for c in columns))
-    common = F.ceil(similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-6)
-    return (salted_join(mixed.select("run", *columns), partners, "run", spread=["doc"])
-            .filter((F.col("class") != F.col("other_class")) & (F.col("place") <= F.col("size") - common)
-                    & (F.col("other_place") <= F.col("other_size") - common))
-            .select(F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")).distinct())
+    state = stored(members.select("key", "doc").join(classes, "doc"), "members-by-class")
+    groups = (state.groupBy("key", "class").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("main"))
+              .filter("n > main.n")
+              .select("key", F.col("main.class").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+                      F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("other_blocks")))
+    mixed = stored(salted_join(state, groups, "key", spread=["doc"]), "mixed-groups")
+    parities = run_parities(texts.join(mixed.select("doc").distinct(), "doc", "left_semi"), words)
+    placed = stored(mixed.join(parities, "doc"), "placed-texts")
+
+    def cut(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
+        """The rows of each block as one array, once for every block of the other side."""
+        return (rows.groupBy("key", "main", own, other, F.pmod(F.xxhash64("doc"), F.col(own)).alias(f"{own}_at"))
+                .agg(F.collect_list(F.struct("doc", "class", "size", "parity")).alias(name))
+                .withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).drop(own, other))
+
+    blocks = cut(placed, "blocks", "other_blocks", "texts").join(
+        cut(placed.filter("class <> main"), "other_blocks", "blocks", "others").drop("main"), ["key", "blocks_at", "other_blocks_at"])
+    return likely_pairs_of_blocks(blocks, similarity).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -235,15 +241,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                         .select("a", "b"), "likely-pairs")
         found = stored(similar_pairs(likely, texts, similarity, words), "links").toDF("src", "dst")
         links, tried = (found, likely) if tried is None else (links.unionByName(found), tried.unionByName(likely))
-        if found.isEmpty():
+        new = found.count()
+        if new:
+            classes = stored(connected_components(links, ties.select(F.col("doc").alias("v"))).toDF("doc", "class"), "classes")
+        if new <= FEW_LINKS * ties.count():
             break
-        classes = stored(connected_components(links, ties.select(F.col("doc").alias("v"))).toDF("doc", "class"), "classes")
 
-    several = members.join(classes, "doc").groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    apart = members.join(several.filter("low < high"), "key", "left_semi").select("doc").distinct()
-    runs = rarest_runs(stored(texts.join(apart, "doc", "left_semi"), "texts-apart"), similarity, words)
-    untried = stored(pairs_apart(runs, classes, similarity).join(tried, ["a", "b"], "left_anti"), "untried-pairs")
-    links = links.unionByName(stored(similar_pairs(untried, texts, similarity, words), "links").toDF("src", "dst"))
+    untried = stored(pairs_apart(members, classes, texts, similarity, words).join(tried, ["a", "b"], "left_anti"), "untried-pairs")
+    links = classes.toDF("src", "dst").unionByName(stored(similar_pairs(untried, texts, similarity, words), "links").toDF("src", "dst"))
 
     return connected_components(copies.unionByName(links), sketched.select(F.col("doc").alias("v"))
                                 .distinct()).select(F.col("v").alias("doc"), F.col("label").alias("class_id"))

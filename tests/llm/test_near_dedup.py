@@ -52,3 +52,21 @@ def test_work_grows_with_the_texts_of_a_template(spark, monkeypatch):
         compared.append(None)
     half = compared.index(None)
     assert 0 < sum(compared[half + 1:-1]) < 2.5 * sum(compared[:half])
+
+
+def test_pairs_in_crowded_groups_are_found_whichever_text_leads(spark):
+    # Made-up texts of one template: each changes 24 of the same 200 places, so many others share every run it has.
+    def text(places):
+        return " ".join(f"new{i}" if i in places else f"base{i}" for i in range(1000))
+
+    rng, texts = random.Random(5), {}
+    for i in range(200):
+        places = rng.sample(range(0, 1000, 5), 24)
+        texts[i] = text(set(places))
+        if i % 10 == 0:  # a text that is like this one alone
+            texts[1000 + i] = text({*places[:16], *rng.sample(range(0, 1000, 5), 8)})
+    alike = set(similar_by_brute_force(texts))
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    classes = {r.doc: r.class_id for r in near_dedup.near_duplicate_classes(df).collect()}
+    assert alike == {(i, 1000 + i) for i in range(0, 200, 10)}
+    assert {pair for pair in alike if classes[pair[0]] != classes[pair[1]]} == set() and len(set(classes.values())) == 200
