@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from percurso.plans.layers import raw_schema
 
+BATCH_BYTES = 1 << 30
 DELIVERY_SCHEMA = "ordem bigint, arquivo string, linha bigint, texto binary"
 
 
-def raw_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Rows of a raw table arriving as Parquet files in ``landing``, oldest file first."""
-    return (spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+def raw_stream(spark: SparkSession, landing: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Rows of a raw table arriving as Parquet files in ``landing``, oldest file first.
+
+    A batch takes waiting files up to ``batch_bytes``, at least one. So the batches that a backlog needs, each with
+    its fixed cost, grow with its size and not with its number of files.
+    """
+    return (spark.readStream.schema(raw_schema(table)).option("maxBytesPerTrigger", batch_bytes)
             .parquet(landing))
 
 

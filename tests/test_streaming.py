@@ -110,3 +110,13 @@ def test_delivery_of_a_header_alone_adds_no_rows(spark, workdir):
     streaming.start_delivery_ingest_stream(spark, landing + "/*", store, os.path.join(workdir, "checkpoint")).awaitTermination()
     assert [tuple(r) for r in streaming.stream_status(store).collect()] == [("remessa/2025_Pagamento.csv", "raw_pagamento", 0, True)]
     assert store.read("raw_pagamento").isEmpty()
+
+
+def test_a_backlog_of_small_loads_takes_one_batch(spark, workdir):
+    landing, store = os.path.join(workdir, "landing"), TableStore(spark, os.path.join(workdir, "store"))
+    for i in range(4):
+        _land(spark, landing, i, [_trip(i, f"{i}/2025_Viagem.csv", 1, "7", "Defesa", f"{i + 1},00")])
+    streaming.start_silver_trips_stream(spark, landing + "/*", store, os.path.join(workdir, "checkpoint"),
+                                        totals="totals").awaitTermination()
+    assert len(store.commits("silver_viagem_stream")) == len(store.commits("totals")) == 1
+    assert [(r.id_viagem, float(r.valor_total)) for r in store.read("silver_viagem_stream").collect()] == [("7", 1.0)]
