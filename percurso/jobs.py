@@ -262,9 +262,7 @@ def quarantine_bad_rows(spark: SparkSession, root: str, out: str | None = None)
     store.replace(tags_table, tags)
     stored = store.read(tags_table)
     for t, raw in raws.items():
-        clean, quarantined = quality.split_clean_quarantined(raw, t, stored)
-        store.replace(f"quarentena_{t}", quarantined)
-        store.replace(f"limpo_{t}", clean)
+        quality.split_clean_quarantined(store, raw, t, stored)
     return stored
 
 

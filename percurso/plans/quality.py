@@ -21,6 +21,7 @@ from percurso.operators.joins import salted_join
 from percurso.operators.ranking import exact_rank
 from percurso.plans import silver
 from percurso.schemas import DECLARED_SILVER, DECLARED_SOURCES, KEY, TRIP_RENAMES
+from percurso.sources.store import TableStore
 
 # Rule names, as reported.
 PRIMARY_KEY = "chave_primaria"
@@ -213,12 +214,19 @@ def quarantine_tags(violations: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("regra")).alias("regras"))
 
 
-def split_clean_quarantined(raw: DataFrame, table: str, tags: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows) of one raw table; the load ordinal is unique."""
+def split_clean_quarantined(store: TableStore, raw: DataFrame, table: str, tags: DataFrame) -> None:
+    """Write the whole rows of one raw table to ``limpo_<table>`` or, with ``regras``, to ``quarentena_<table>``.
+
+    Rows meet their tags once, by the unique load ordinal, and both tables are written in that pass.
+    """
     mine = tags.filter(F.col("tabela") == table).select("ordem_carga", "regras")
-    quarantined = raw.join(mine, "ordem_carga", "inner")
-    clean = raw.join(mine, "ordem_carga", "left_anti")
-    return clean, quarantined
+    marked = raw.join(mine, "ordem_carga", "left")
+    folder, rows = store.write_parts(marked.withColumn("_quarentena", F.col("regras").isNotNull()), table, ["_quarentena"])
+    written = store.spark.read.parquet(folder).groupBy("_quarentena").count().collect() if rows else []
+    counts = {r["_quarentena"]: r["count"] for r in written}
+    for target, bad, schema in ((f"quarentena_{table}", "true", marked.schema), (f"limpo_{table}", "false", marked.drop("regras").schema)):
+        paths = [f"{folder}/_quarentena={bad}"] if bad in counts else []
+        store.commit_paths(target, paths, mode="replace", schema=schema, rows=counts.get(bad, 0))
 
 
 def write_gate_report(raws: dict[str, DataFrame], violations: DataFrame) -> DataFrame:
