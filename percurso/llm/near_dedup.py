@@ -8,8 +8,8 @@ A text is a sequence of five-word runs, each numbered by its occurrence, so all
 2. **Copies.** Texts with the same words collapse to the smallest id before anything is compared.
 3. **Candidates.** In every group of texts with a common sketch value, each text is compared with one
    leader: first the text with most ties, then, among texts that are still apart, one drawn anew
-   for each group, until a round links few texts. So a group of n near copies costs about n
-   comparisons a round, never all its pairs.
+   for each group, until a round links few texts or few could still meet. So a group of n near copies
+   costs about n comparisons a round, never all its pairs.
    Then all texts that share a sketch value and are still in different classes meet, however many they are.
    A checksum of each text's runs bounds from below how many runs two texts don't share; only pairs that it
    can't rule out are verified. Such a bound never drops texts that are alike enough.
@@ -55,6 +55,9 @@ SHARED_SKETCHES = 3
 FEW_LINKS = 0.01
 PARITY_WORDS = 32
 BLOCK = 1000
+MEETINGS = 1000
+TEXTS_PER_FILE = 10_000
+PAIRS_PER_FILE = 1000
 
 
 def text_runs(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -178,21 +181,23 @@ def likely_pairs_of_blocks(blocks: DataFrame, similarity: float) -> DataFrame:
     return blocks.select("main", "texts", "others").mapInArrow(compare, "a long, b long")
 
 
-def pairs_apart(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
+def groups_apart(state: DataFrame) -> DataFrame:
+    """Groups that hold several classes: their number of texts ``n``, ``main`` (the largest class) and the number of ``others``."""
+    return (state.groupBy("key", "class").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("main"))
+            .filter("n > main.n").select("key", "n", F.col("main.class").alias("main"), (F.col("n") - F.col("main.n")).alias("others")))
+
+
+def pairs_apart(state: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float, words: int, files: int) -> DataFrame:
     """All pairs (``a``, ``b``) from different classes that share a sketch value and may be alike enough.
 
     In each group, the texts outside its largest class meet all others. Both sides are cut into blocks of about
     ``BLOCK`` texts, and every two blocks meet in a row of their own.
     """
-    state = stored(members.select("key", "doc").join(classes, "doc"), "members-by-class")
-    groups = (state.groupBy("key", "class").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("main"))
-              .filter("n > main.n")
-              .select("key", F.col("main.class").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
-                      F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("other_blocks")))
-    mixed = stored(salted_join(state, groups, "key", spread=["doc"]), "mixed-groups")
+    sizes = groups.select("key", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil(F.col("others") / BLOCK).alias("other_blocks"))
+    mixed = stored(salted_join(state.select("key", "doc", "class"), sizes, "key", spread=["doc"]), "mixed-groups", files)
     parities = run_parities(texts.join(mixed.select("doc").distinct(), "doc", "left_semi"), words)
-    placed = stored(mixed.join(parities, "doc"), "placed-texts")
+    placed = stored(mixed.join(parities, "doc"), "placed-texts", files)
 
     def cut(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
         """The rows of each block as one array, once for every block of the other side."""
@@ -211,23 +216,20 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ship_package(docs.sparkSession)
     sketched = stored(sketch_documents(docs, id_col, text_col, words), "sketches")
     distinct = stored(sketched.groupBy("copy").agg(F.min(F.struct("doc", "sketches")).alias("first"))
-                      .select("copy", "first.*"), "distinct-texts")
-    copies = salted_join(sketched.select("doc", "copy"), distinct.select("copy", F.col("doc").alias("first")),
-                         "copy", spread=["doc"]).select(F.col("doc").alias("src"), F.col("first").alias("dst"))
-
+                      .select("copy", "first.*"), "distinct-texts", sketched.count() // TEXTS_PER_FILE)
     sketches = distinct.select("doc", F.explode("sketches").alias("key"))
     sizes = sketches.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = stored(salted_join(sketches, sizes, "key", spread=["doc"]), "shared-sketches")
-    ties = stored(shared.groupBy("doc").agg(F.sum("n").alias("ties")), "ties")
-    members = stored(shared.select("key", "doc").join(ties, "doc"), "members")
+    members = stored(salted_join(sketches, sizes, "key", spread=["doc"]).groupBy("doc")
+                     .agg(F.sum("n").alias("ties"), F.collect_set("key").alias("keys")), "members", distinct.count() // TEXTS_PER_FILE)
     texts = stored(docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-                   .join(ties.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]), "candidate-texts")
+                   .join(members.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]), "candidate-texts")
 
-    hints = distinct.join(ties.select("doc"), "doc", "left_semi").select("doc", "sketches")
-    classes = ties.select("doc", F.col("doc").alias("class"))
-    links = tried = None
+    hints, total = members.select("doc", "keys"), members.count()
+    files = total // TEXTS_PER_FILE
+    classes = members.select("doc", F.col("doc").alias("class"))
+    state = members.select("doc", "ties", F.col("doc").alias("class"), F.explode("keys").alias("key"))
+    tried = None
     for number in count():
-        state = members.join(classes, "doc")
         rank = F.col("ties") if number == 0 else F.xxhash64("doc", "key", F.lit(number))
         leaders = (state.groupBy("key").agg(F.max(F.struct(rank.alias("rank"), (-F.col("doc")).alias("doc"), "class"))
                                             .alias("lead"), F.min("class").alias("low"), F.max("class").alias("high"))
@@ -236,19 +238,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                  .select(F.least("doc", "lead").alias("a"), F.greatest("doc", "lead").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        likely = stored(pairs.join(hints.toDF("a", "sketches_a"), "a").join(hints.toDF("b", "sketches_b"), "b")
-                        .filter(F.size(F.array_intersect("sketches_a", "sketches_b")) >= SHARED_SKETCHES)
-                        .select("a", "b"), "likely-pairs")
-        found = stored(similar_pairs(likely, texts, similarity, words), "links").toDF("src", "dst")
-        links, tried = (found, likely) if tried is None else (links.unionByName(found), tried.unionByName(likely))
+        likely = stored(pairs.join(hints.toDF("a", "keys_a"), "a").join(hints.toDF("b", "keys_b"), "b")
+                        .filter(F.size(F.array_intersect("keys_a", "keys_b")) >= SHARED_SKETCHES)
+                        .select("a", "b"), "likely-pairs", files)
+        found = stored(similar_pairs(likely, texts, similarity, words), "links", likely.count() // PAIRS_PER_FILE).toDF("src", "dst")
+        tried = likely if tried is None else tried.unionByName(likely)
         new = found.count()
         if new:
-            classes = stored(connected_components(links, ties.select(F.col("doc").alias("v"))).toDF("doc", "class"), "classes")
-        if new <= FEW_LINKS * ties.count():
+            classes = stored(connected_components(classes.toDF("src", "dst").unionByName(found), members.select(F.col("doc").alias("v")))
+                             .toDF("doc", "class"), "classes", files)
+        state = stored(members.join(classes, "doc").select("doc", "ties", "class", F.explode("keys").alias("key")), "members-by-class", files)
+        groups = stored(groups_apart(state), "groups-apart", files)
+        meetings = groups.agg(F.sum(F.col("n").cast("double") * F.col("others"))).first()[0] or 0
+        if new <= FEW_LINKS * total or meetings <= MEETINGS * total:
             break
 
-    untried = stored(pairs_apart(members, classes, texts, similarity, words).join(tried, ["a", "b"], "left_anti"), "untried-pairs")
-    links = classes.toDF("src", "dst").unionByName(stored(similar_pairs(untried, texts, similarity, words), "links").toDF("src", "dst"))
+    untried = stored(pairs_apart(state, groups, texts, similarity, words, files).join(tried, ["a", "b"], "left_anti"), "untried-pairs", files)
+    links = stored(similar_pairs(untried, texts, similarity, words), "links", untried.count() // PAIRS_PER_FILE).toDF("src", "dst")
+    firsts = distinct.join(classes, "doc", "left").select("copy", F.coalesce("class", "doc").alias("dst"))
+    copies = salted_join(sketched.select("copy", F.col("doc").alias("src")), firsts, "copy", spread=["src"]).select("src", "dst")
 
     return connected_components(copies.unionByName(links), sketched.select(F.col("doc").alias("v"))
                                 .distinct()).select(F.col("v").alias("doc"), F.col("label").alias("class_id"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from percurso.config import shuffle_partitions
 from percurso.frames import stored
-from percurso.operators.joins import hot_keys, salted_join
 from percurso.operators.ranking import exact_rank
 
+LINKS_PER_FILE = 100_000
+
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Label every vertex (``v``, a long) with the smallest vertex of its component.
@@ -18,34 +20,50 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
 
     Every round rewrites the links of each vertex twice: its larger neighbours move to the
     smallest vertex it knows, then so do its smaller ones. Components stay connected and end as
-    stars around their smallest vertex, which no further round changes. Long chains shrink by a
-    factor each round, so rounds grow with the logarithm of a chain's length. The links of a vertex with
-    very many neighbours are split over tasks: its smallest neighbour comes from partial aggregates
-    and is copied to every part. Each round is stored in the shared checkpoint folder, so a lost
-    executor costs one round at most.
+    stars around their smallest vertex, at which the rounds stop. Long chains shrink by a
+    factor each round, so rounds grow with the logarithm of a chain's length. Each round is stored in
+    the shared checkpoint folder, so a lost executor costs one round at most.
     """
     high, low = F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("label")
     links = stored(edges.filter(F.col("src") != F.col("dst")).select(high, low).distinct(), "links")
-    seen = None
-    while (state := links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "label").cast("decimal(38,0)"))).first()) != seen:
-        seen = state
-        both = links.unionByName(links.select(F.col("label").alias("v"), F.col("v").alias("label")))
-        nearest = both.groupBy("v").agg(F.min("label").alias("low"))
-        down_links = links.select(F.col("label").alias("v"), F.col("v").alias("high"))
-        up = stored(salted_join(down_links, nearest, "v", spread=["high"], hot=hot_keys(down_links, "v", total=seen[0]))
-                    .select(F.col("high").alias("v"), F.least("low", "v").alias("label"))
-                    .unionByName(nearest.filter("low < v").select("v", F.col("low").alias("label"))).distinct(), "links")
-        root = up.groupBy("v").agg(F.min("label").alias("root"))
-        down = (salted_join(up, root, "v", spread=["label"], hot=hot_keys(up, "v", total=seen[0]))
-                .filter("label > root").select(F.col("label").alias("v"), F.col("root").alias("label"))
-                .unionByName(root.select("v", F.col("root").alias("label"))).distinct())
-        links = stored(down, "links")
+    while (state := _links_and_faults(links)).faults:
+        down_links = links.select(F.col("label").alias("v"), F.col("v").alias("other"))
+        up_links = links.select("v", F.col("label").alias("other"))
+        up = stored(_with_nearest(down_links, up_links.unionByName(down_links), state.links)
+                    .select(F.col("other").alias("v"), F.least("nearest", "v").alias("label")).distinct(), "links", state.links // LINKS_PER_FILE)
+        ends = F.explode(F.array("v", "other")).alias("v")
+        links = stored(_with_nearest(up.select("v", F.col("label").alias("other")), None, state.links)
+                       .select(ends, F.col("nearest").alias("label")).filter("v > label").distinct(), "links", state.links // LINKS_PER_FILE)
     labels = links.unionByName(links.select(F.col("label").alias("v"), "label"))
     if vertices is not None:
         labels = labels.unionByName(vertices.select("v", F.col("v").alias("label")))
     return labels.groupBy("v").agg(F.min("label").alias("label"))
 
 
+def _links_and_faults(links: DataFrame) -> Row:
+    """How many ``links`` there are, and how many vertices keep them from being stars around labels."""
+    ends = links.select("v", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("label").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return (ends.groupBy("v").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+            .agg(F.coalesce(F.sum("up"), F.lit(0)).alias("links"),
+                 F.count_if((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).alias("faults")).first())
+
+
+def _with_nearest(links: DataFrame, neighbours: DataFrame | None, total: int) -> DataFrame:
+    """``links`` (``v``, ``other``) with ``nearest``, the smallest ``other`` that ``v`` has in ``neighbours``, by default ``links``.
+
+    Vertices with more neighbours than a task's fair share are few, so theirs are broadcast and their links stay
+    where they are; only the links of all others move.
+    """
+    most = max(1, total // (4 * shuffle_partitions(links.sparkSession)))
+    nearest = ((links if neighbours is None else neighbours).groupBy("v")
+               .agg(F.min("other").alias("nearest"), F.count(F.lit(1)).alias("n")))
+    marked = links.join(F.broadcast(nearest.filter(F.col("n") > most).select("v", "nearest")), "v", "left")
+    return marked.filter("nearest IS NOT NULL").unionByName(
+        marked.filter("nearest IS NULL").select("v", "other").join(nearest.filter(F.col("n") <= most).select("v", "nearest"), "v")
+        .select("v", "other", "nearest"))
+
+
 def city_components(legs: DataFrame) -> DataFrame:
     """Cities (origin and destination texts) grouped into route networks.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from percurso import jobs
 from percurso.functions.keys import coerce_key
+from percurso.operators import graph
 from percurso.operators.graph import connected_components
 from percurso.operators.joins import salted_join
 from percurso.operators.ranking import exact_rank
@@ -24,6 +25,14 @@ def test_a_long_chain_is_one_component(spark):
     assert tuple(rows) == (2001, 0)
 
 
+def test_components_stop_as_soon_as_they_are_stars(spark, monkeypatch):
+    tables, keep = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, *rest: tables.append(df) or keep(df, *rest))
+    stars = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") % 3).alias("dst"))
+    assert {(r.v, r.label) for r in connected_components(stars).collect()} == {(i, i % 3) for i in range(1000)}
+    assert len(tables) == 1
+
+
 def test_small_inputs_split_hot_keys_and_rankings(spark):
     big = spark.range(400).select(F.when(F.col("id") < 300, -1).otherwise(F.col("id")).alias("k"), "id")
     joined = salted_join(big, big.select("k").distinct(), "k", spread=["id"])
